@@ -62,7 +62,7 @@ def merge_downloads(rows: DataFrame) -> DataFrame:
         .where(F.col("hi.v").eqNullSafe(F.col("lo.v")))
     )
     return merged.select(
-        "date", *[F.col(f"hi.v.{c}").alias(c) for c in PRICE_COLUMNS], "symbol",
+        "date", "symbol", *[F.col(f"hi.v.{c}").alias(c) for c in PRICE_COLUMNS],
         F.col("hi.id").alias("load_id"), F.col("hi.t").alias("fetched_at"),
     )
 
@@ -143,7 +143,7 @@ def replace_symbol_history(feed_bars: DataFrame, load_manifest: DataFrame) -> Da
     rows = feed_bars.join(chosen, "load_id", "left_semi")
     rows = resolve_symbols(rows, load_manifest)
     merged = merge_downloads(rows)
-    return merged.select(*BAR_COLUMNS[:-1], "symbol", "load_id")
+    return merged.select(*BAR_COLUMNS, "load_id")
 
 
 def delete_symbols(bars: DataFrame, tracked_symbols: DataFrame) -> DataFrame:

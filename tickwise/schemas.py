@@ -13,19 +13,24 @@ from pyspark.sql import types as T
 PRICE_COLUMNS = ["low", "open", "high", "close", "volume", "adj_close",
                  "split_coefficient", "dividend_amount"]
 
-# The stored bar table: date, the eight numbers, then the symbol.
-BAR_COLUMNS = ["date", *PRICE_COLUMNS, "symbol"]
+# Column order of staged CSV files: date, the eight numbers, then the symbol.
+CSV_COLUMNS = ["date", *PRICE_COLUMNS, "symbol"]
+# Column order of bar tables and of every result that returns bars.
+BAR_COLUMNS = ["date", "symbol", *PRICE_COLUMNS]
 
-BARS = T.StructType(
+CSV_BARS = T.StructType(
     [T.StructField("date", T.DateType(), True)]
     + [T.StructField(c, T.DoubleType(), True) for c in PRICE_COLUMNS]
     + [T.StructField("symbol", T.StringType(), True)]
 )
 
+BARS = T.StructType([CSV_BARS["date"], CSV_BARS["symbol"],
+                     *[CSV_BARS[c] for c in PRICE_COLUMNS]])
+
 FEED_BARS = T.StructType([
     T.StructField("load_id", T.LongType(), True),
     T.StructField("fetched_at", T.TimestampType(), True),
-    *BARS.fields,
+    *CSV_BARS.fields,
 ])
 
 FEED_PAYLOADS = T.StructType([
