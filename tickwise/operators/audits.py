@@ -184,3 +184,36 @@ def adjusted_close_check(bars: DataFrame) -> DataFrame:
     own = F.when(~null_factor_later, F.col("close") * product_later)
     checked = with_factor.select("symbol", "date", "adj_close", own.alias("own_adj_close"))
     return checked.withColumn("rel_diff", ratio("adj_close", "own_adj_close") - 1)
+
+
+def late_landings(load_manifest: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Downloads that landed after a newer download of the same symbol had landed.
+
+    Download D is overtaken by E when E was fetched later but landed earlier.
+    That condition implies the spans [min(fetch, land), max(fetch, land)] of
+    D and E overlap, so candidates are found by an equi-join on (symbol, time
+    bucket) over the buckets each span covers, and each pair is counted only in
+    the first bucket both spans share. The work per download grows with how
+    long it took to land, not with how many downloads its symbol has.
+    """
+    micros = bucket_seconds * 1_000_000
+    rows = (load_manifest
+            .where(F.col("fetched_at").isNotNull() & F.col("landed_at").isNotNull()
+                   & F.col("symbol").isNotNull())
+            .select("load_id", "symbol", "fetched_at", "landed_at",
+                    F.unix_micros("fetched_at").alias("_f"), F.unix_micros("landed_at").alias("_l")))
+    lo = F.floor(F.least("_f", "_l") / micros).cast("long")
+    hi = F.floor(F.greatest("_f", "_l") / micros).cast("long")
+    spans = rows.select("*", lo.alias("_b0"),
+                        F.explode(F.sequence(lo, hi)).alias("_bucket"))
+    d = spans.select(*[F.col(c).alias(f"d{c}") if c.startswith("_") else F.col(c)
+                       for c in spans.columns])
+    e = spans.select("symbol", "_bucket", F.col("load_id").alias("e_id"),
+                     F.col("_f").alias("e_f"), F.col("_l").alias("e_l"), F.col("_b0").alias("e_b0"))
+    pairs = d.join(e, (d["symbol"] == e["symbol"]) & (d["d_bucket"] == e["_bucket"]), "inner")
+    overtaken = pairs.where(
+        (F.col("e_f") > F.col("d_f")) & (F.col("e_l") < F.col("d_l"))
+        & (F.col("d_bucket") == F.greatest("d_b0", "e_b0")))
+    return (overtaken.groupBy("load_id", d["symbol"], "fetched_at", "landed_at")
+            .agg(F.count(F.lit(1)).alias("n_overtaken"))
+            .select("load_id", "symbol", "fetched_at", "landed_at", "n_overtaken"))

@@ -267,3 +267,8 @@ def corporate_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 def adjusted_close_check(spark: SparkSession, base_dir: str) -> DataFrame:
     from tickwise.operators import audits as A
     return A.adjusted_close_check(bars_of(Tables(spark, base_dir)))
+
+
+def late_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import audits as A
+    return A.late_landings(Tables(spark, base_dir).load_manifest)
