@@ -37,20 +37,29 @@ def resolve_symbols(feed_bars: DataFrame, load_manifest: DataFrame) -> DataFrame
     )
 
 
-def merge_downloads(rows: DataFrame) -> DataFrame:
+def merge_downloads(rows: DataFrame, keep_conflicts: bool = False) -> DataFrame:
     """One bar per (symbol, date): the row of the latest fetch, ties to the larger load_id.
 
-    ``rows`` carries load_id, fetched_at, date, symbol and the eight numbers.
-    Exact repeats in the winning download count once; when the winning download
-    holds two different rows for the key, the key is left out. Both the largest
-    and the smallest row of the winning download are found by one aggregation:
-    ordering by (fetched_at, load_id, values) picks the winner's largest row,
-    and ordering by the bitwise complement of (fetched_at, load_id) followed by
-    the values picks the same download's smallest row. They agree exactly when
-    the download holds one distinct row for the key.
+    ``rows`` carries load_id, fetched_at, date, symbol and the eight numbers,
+    and optionally ``conflict`` (true on a marker row standing for a download
+    already known to disagree with itself on that key). Exact repeats in the
+    winning download count once; when the winning download holds two
+    different rows for the key, the key is left out, or kept as a marker row
+    with ``conflict`` true when ``keep_conflicts`` is set, so that merging new
+    downloads into a merged table later gives the same result as merging
+    everything at once.
+
+    Both the largest and the smallest row of the winning download come from one
+    aggregation: ordering by (fetched_at, load_id, conflict, values) picks the
+    winner's largest row, and ordering by the bitwise complement of
+    (fetched_at, load_id) followed by the values picks the same download's
+    smallest row. They agree exactly when the download holds one distinct row.
     """
+    conflict = (F.coalesce(F.col("conflict"), F.lit(False)) if "conflict" in rows.columns
+                else F.lit(False))
     values = F.struct(*[F.col(c) for c in PRICE_COLUMNS]).alias("v")
-    newest_high = F.max(F.struct(F.col("fetched_at").alias("t"), F.col("load_id").alias("id"), values))
+    newest_high = F.max(F.struct(F.col("fetched_at").alias("t"), F.col("load_id").alias("id"),
+                                 conflict.alias("c"), values))
     newest_low = F.min(F.struct(
         F.bitwise_not(F.unix_micros("fetched_at")).alias("t"),
         F.bitwise_not(F.col("load_id")).alias("id"),
@@ -59,11 +68,15 @@ def merge_downloads(rows: DataFrame) -> DataFrame:
         rows.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
         .groupBy("symbol", "date")
         .agg(newest_high.alias("hi"), newest_low.alias("lo"))
-        .where(F.col("hi.v").eqNullSafe(F.col("lo.v")))
+        .withColumn("conflict", F.col("hi.c") | ~F.col("hi.v").eqNullSafe(F.col("lo.v")))
     )
+    if not keep_conflicts:
+        merged = merged.where(~F.col("conflict"))
+    out = [F.col(f"hi.v.{c}").alias(c) for c in PRICE_COLUMNS]
+    extra = ["conflict"] if keep_conflicts else []
     return merged.select(
-        "date", "symbol", *[F.col(f"hi.v.{c}").alias(c) for c in PRICE_COLUMNS],
-        F.col("hi.id").alias("load_id"), F.col("hi.t").alias("fetched_at"),
+        "date", "symbol", *out,
+        F.col("hi.id").alias("load_id"), F.col("hi.t").alias("fetched_at"), *extra,
     )
 
 

@@ -151,3 +151,12 @@ def series_arrays(bars: DataFrame, price: str = "adj_close") -> DataFrame:
         F.transform("_pts", lambda x: x["date"]).alias("dates"),
         F.transform("_pts", lambda x: x[price]).alias("prices"),
     )
+
+
+def stored_vs_live_events(stored_events: DataFrame, crosses: DataFrame) -> DataFrame:
+    """Keys where the first stored event and today's cross disagree (a missing side counts)."""
+    stored = first_stored_events(stored_events).withColumnRenamed("event", "stored_event")
+    live = crosses.select("symbol", "date", F.col("event").alias("live_event"))
+    both = stored.join(live, ["symbol", "date"], "full")
+    return (both.where(~F.col("stored_event").eqNullSafe(F.col("live_event")))
+            .select("symbol", "date", "stored_event", "live_event"))

@@ -272,3 +272,111 @@ def adjusted_close_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_landings(spark: SparkSession, base_dir: str) -> DataFrame:
     from tickwise.operators import audits as A
     return A.late_landings(Tables(spark, base_dir).load_manifest)
+
+
+# Sources and sinks.
+
+def payload_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.sources import payloads as P
+    return P.classify_payloads(Tables(spark, base_dir).feed_payloads)
+
+
+def ingest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode landed payloads, quarantine unusable ones, append the rows to a staged table."""
+    from tickwise.session import work_dir
+    from tickwise.sources import payloads as P
+    from tickwise.schemas import CURRENT_BARS
+    payloads = Tables(spark, base_dir).feed_payloads
+    root = work_dir(spark, "ingest")
+    P.quarantined_payloads(payloads).write.mode("append").parquet(f"{root}/quarantine")
+    P.decode_payloads(payloads).write.mode("append").parquet(f"{root}/staged")
+    return spark.read.schema(CURRENT_BARS).parquet(f"{root}/staged")
+
+
+def stage_bars_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write each symbol's bars as a CSV folder and return the files read back."""
+    from tickwise.session import work_dir
+    from tickwise.sources import csv_stage
+    path = work_dir(spark, "staged-csv")
+    csv_stage.write_bars_csv(bars_of(Tables(spark, base_dir)), path)
+    return csv_stage.read_bars_csv(spark, path)
+
+
+def export_events_json(spark: SparkSession, base_dir: str, since: int | None = DEFAULT_SINCE) -> DataFrame:
+    """Write the event study from a year on as JSON lines and return the files read back."""
+    from tickwise.session import work_dir
+    from tickwise.sources import json_export
+    study = R.since_year(study_of(Tables(spark, base_dir)), since)
+    path = work_dir(spark, "events-json")
+    json_export.write_json_records(study, path)
+    return json_export.read_json_records(spark, path, study.schema)
+
+
+def export_history_json(spark: SparkSession, base_dir: str, since: int | None = DEFAULT_SINCE) -> DataFrame:
+    """Write every symbol's eight-column history from a year on as JSON lines, read back."""
+    from tickwise.session import work_dir
+    from tickwise.sources import json_export
+    history = R.history_columns(analytics_of(Tables(spark, base_dir)), since)
+    path = work_dir(spark, "history-json")
+    json_export.write_json_records(history, path)
+    return json_export.read_json_records(spark, path, history.schema)
+
+
+# Stored tables.
+
+def _fresh_store(spark: SparkSession, purpose: str):
+    from tickwise.plans.store import Store
+    from tickwise.session import work_dir
+    return Store(spark, work_dir(spark, purpose))
+
+
+def replace_symbol_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace each symbol's stored history with its latest complete full download."""
+    t = Tables(spark, base_dir)
+    chosen = B.replace_symbol_history(t.feed_bars, t.load_manifest)
+    fetched = t.load_manifest.select("load_id", "fetched_at")
+    store = _fresh_store(spark, "replace")
+    store.replace_symbols(chosen.join(fetched, "load_id", "left"))
+    return store.bars().select(*chosen.columns)
+
+
+def delete_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the bars into a table, delete symbols taken off the watchlist, return what is left."""
+    from pyspark.sql import functions as F
+    t = Tables(spark, base_dir)
+    store = _fresh_store(spark, "delete")
+    store.upsert_bars(bars_of(t))
+    store.delete_symbols(t.tracked_symbols.where(F.col("removed_at").isNotNull()))
+    return B.stored_bars(store.bars())
+
+
+def rebuild_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full refresh of the stored analytics table from the current bars."""
+    store = _fresh_store(spark, "rebuild")
+    store.rebuild_analytics(analytics_of(Tables(spark, base_dir)))
+    return store.analytics()
+
+
+def append_new_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append today's crosses whose key is not stored yet; returns the appended rows."""
+    t = Tables(spark, base_dir)
+    store = _fresh_store(spark, "events")
+    store.seed_events(t.stored_events)
+    return store.append_new_events(crosses_of(t))
+
+
+def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scheduled refresh over all staged downloads and payloads; returns stored events."""
+    from pyspark.sql import functions as F
+    from tickwise.plans.refresh import refresh
+    t = Tables(spark, base_dir)
+    store = _fresh_store(spark, "refresh")
+    store.seed_events(t.stored_events)
+    run_id = t.refresh_runs.agg(F.max("run_id")).first()[0] or 0
+    events = refresh(store, run_id, t.feed_bars, t.load_manifest, t.feed_payloads)
+    return events.select("date", "symbol", "event")
+
+
+def stored_vs_live_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return R.stored_vs_live_events(t.stored_events, crosses_of(t))

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 
-_HERE = os.path.join(os.path.dirname(__file__), "operators")
+_PACKAGE = os.path.dirname(__file__)
+# Folders holding reference SQL, beside the modules whose queries they check.
+_FOLDERS = ("operators", "sources")
 
 # Derived views the reference queries share, and the file defining each.
 SHARED_VIEWS = {
@@ -22,8 +24,16 @@ SHARED_VIEWS = {
 }
 
 
+def _locate(name: str) -> str:
+    for folder in _FOLDERS:
+        path = os.path.join(_PACKAGE, folder, f"{name}.sql")
+        if os.path.exists(path):
+            return path
+    raise FileNotFoundError(name)
+
+
 def _read(name: str) -> str:
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+    with open(_locate(name), encoding="utf-8") as fh:
         return fh.read()
 
 
@@ -51,7 +61,8 @@ def compose(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
+    return sorted(f[:-4] for folder in _FOLDERS
+                  for f in os.listdir(os.path.join(_PACKAGE, folder)) if f.endswith(".sql"))
 
 
 ALL = {name: compose(name) for name in available()}
