@@ -78,9 +78,9 @@ class Store:
 
     # Generic writes.
 
-    def _replace_buckets(self, name: str, rows: DataFrame) -> None:
+    def _replace_buckets(self, name: str, rows: DataFrame, staged: bool = False) -> None:
         """Overwrite exactly the buckets present in ``rows`` (which must hold their full content)."""
-        staged = rows.checkpoint()
+        staged = rows if staged else rows.checkpoint()
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path(name)))
 
@@ -124,11 +124,11 @@ class Store:
         changed = (merged.exceptAll(old_touched.select(*merged.columns))
                    .unionByName(old_touched.select(*merged.columns).exceptAll(merged))
                    .select(BUCKET).distinct())
-        rewrite = merged.join(changed, BUCKET, "left_semi")
-        n = changed.count()
-        if n:
-            self._replace_buckets("bars", rewrite)
-        return n
+        # At most one id per bucket comes back to the driver.
+        ids = [r[BUCKET] for r in changed.collect()]
+        if ids:
+            self._replace_buckets("bars", merged.where(F.col(BUCKET).isin(ids)), staged=True)
+        return len(ids)
 
     def replace_symbols(self, rows: DataFrame) -> None:
         """Swap each given symbol's whole history for ``rows``; other symbols keep theirs."""
@@ -197,20 +197,43 @@ class Store:
 
     def replace_analytics_of(self, symbols: DataFrame, live: DataFrame) -> None:
         """Replace the stored rows of ``symbols`` as a whole with ``live`` rows of those symbols."""
+        self.replace_symbol_rows("analytics", ANALYTICS, symbols, live.select(*ANALYTICS_COLUMNS))
+
+    def replace_symbol_rows(self, name: str, schema: T.StructType, symbols: DataFrame,
+                            rows: DataFrame) -> None:
+        """In bucketed table ``name``, swap every row of ``symbols`` for ``rows`` of those symbols.
+
+        Only the buckets holding those symbols are rewritten; when a rewrite
+        would leave a bucket empty the whole table is rewritten instead, since
+        a dynamic overwrite cannot remove a partition.
+        """
         targets = with_bucket(symbols.select("symbol").distinct(), self.buckets)
-        fresh = with_bucket(live.select(*ANALYTICS_COLUMNS).join(targets.select("symbol"), "symbol", "left_semi"),
-                            self.buckets)
-        old = read_or_empty(self.spark, self.path("analytics"), ANALYTICS, True)
+        fresh = with_bucket(rows.select(*schema.fieldNames()).join(
+            targets.select("symbol"), "symbol", "left_semi"), self.buckets)
+        old = read_or_empty(self.spark, self.path(name), schema, True)
         keep = (old.join(targets.select(BUCKET).distinct(), BUCKET, "left_semi")
                 .join(targets.select("symbol"), "symbol", "left_anti"))
-        content = keep.unionByName(fresh)
+        content = keep.unionByName(fresh).checkpoint()
         touched = targets.select(BUCKET).distinct()
-        emptied = touched.join(content.select(BUCKET).distinct(), BUCKET, "left_anti")
+        emptied = (touched.join(content.select(BUCKET).distinct(), BUCKET, "left_anti")
+                   .join(old.select(BUCKET).distinct(), BUCKET, "left_semi"))
         if emptied.isEmpty():
-            self._replace_buckets("analytics", content)
+            self._replace_buckets(name, content, staged=True)
         else:
-            rest = old.join(targets.select("symbol"), "symbol", "left_anti").unionByName(fresh)
-            self._overwrite("analytics", rest, True)
+            rest = old.join(touched, BUCKET, "left_anti").unionByName(content)
+            self._overwrite(name, rest, True)
+
+    def upsert_rows(self, name: str, schema: T.StructType, rows: DataFrame, keys: list[str]) -> None:
+        """In bucketed table ``name``, replace rows whose ``keys`` appear in ``rows`` and add new ones."""
+        fresh = with_bucket(rows.select(*schema.fieldNames()), self.buckets)
+        old = read_or_empty(self.spark, self.path(name), schema, True)
+        touched = fresh.select(BUCKET).distinct()
+        keep = (old.join(touched, BUCKET, "left_semi")
+                .join(fresh.select(*keys), keys, "left_anti").select(*fresh.columns))
+        self._replace_buckets(name, keep.unionByName(fresh))
+
+    def table(self, name: str, schema: T.StructType) -> DataFrame:
+        return read_or_empty(self.spark, self.path(name), schema, True).drop(BUCKET)
 
     # Stored events.
 
@@ -236,3 +259,18 @@ class Store:
         self.bars().createOrReplaceTempView("bars")
         self.analytics().createOrReplaceTempView("stored_analytics")
         self.events().createOrReplaceTempView("stored_events_table")
+
+
+def load_staged_csv(store: Store, path: str) -> DataFrame:
+    """Load staged CSV files into the bar table: positional read, checks, then append.
+
+    Files whose header differs and rows with a null or repeated key go to the
+    quarantine folders of the store; the rest are appended without replacing
+    stored rows. Returns the rows loaded per symbol.
+    """
+    from tickwise.sources import csv_stage
+    rows, rejected_files = csv_stage.read_staged_files(store.spark, path)
+    ok, bad = csv_stage.split_loadable(rows)
+    rejected_files.write.mode("append").parquet(store.path("quarantine/csv_files"))
+    bad.write.mode("append").parquet(store.path("quarantine/csv_rows"))
+    return store.append_bars(ok)
