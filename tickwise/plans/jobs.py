@@ -380,3 +380,20 @@ def refresh_all(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_vs_live_events(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return R.stored_vs_live_events(t.stored_events, crosses_of(t))
+
+
+# Learned views.
+
+def cross_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import models
+    return models.cross_outcome_model(analytics_of(Tables(spark, base_dir)))
+
+
+def volatility_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import models
+    return models.volatility_forecast(analytics_of(Tables(spark, base_dir)))
+
+
+def regime_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import models
+    return models.regime_clusters(bars_of(Tables(spark, base_dir)))
