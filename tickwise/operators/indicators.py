@@ -14,7 +14,7 @@ is bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tickwise.functions import ratio
 from tickwise.schemas import ANALYTICS_COLUMNS, FRAMES, OFFSETS
@@ -51,7 +51,12 @@ def price_offsets(bars: DataFrame) -> DataFrame:
 
 
 def frame_statistics(price: str = "adj_close", frames=FRAMES) -> dict[str, Column]:
-    """min, max, mean and sample deviation over trailing and forward frames."""
+    """min, max, mean and sample deviation over trailing and forward frames, as plain windows.
+
+    Spark re-aggregates a sliding frame for every row, so the cost grows with
+    rows times frame width; :func:`running_frame_statistics` gives the same
+    values in constant work per row.
+    """
     p = F.col(price)
     stats = {}
     for direction, frame in (("lag", trailing), ("lead", forward)):
@@ -64,20 +69,121 @@ def frame_statistics(price: str = "adj_close", frames=FRAMES) -> dict[str, Colum
     return stats
 
 
-def price_analytics(bars: DataFrame) -> DataFrame:
+# Exact decimal forms of a price and its square for running sums: six decimals
+# keep every vendor price exactly, and the sums stay exact while the sum of
+# squares of a series is below 1e26.
+PRICE_DECIMAL = T.DecimalType(18, 6)
+FRAME_SUM = T.DecimalType(28, 6)
+FRAME_SQUARES = T.DecimalType(30, 12)
+
+
+def _power_of_two_at_most(w: int) -> int:
+    k = 1
+    while k * 2 <= w:
+        k *= 2
+    return k
+
+
+def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRAMES) -> DataFrame:
+    """Add min, max, mean and sample deviation over trailing and forward frames, in O(1) per row.
+
+    * Means and deviations come from running sums of the price, its square and
+      its count, taken in exact decimal arithmetic; a frame's sums are the
+      difference of two running sums, so nothing cancels. The deviation is
+      sqrt((c * sum(p^2) - sum(p)^2) / (c * (c - 1))), evaluated exactly and
+      rounded once to double.
+    * Minima and maxima use doubling blocks: the extreme over 2k rows is the
+      extreme of two k-row blocks, one a lag (or lead) of the other, and a
+      frame of w rows is covered by two overlapping blocks of the largest
+      power of two not above w. ``least`` and ``greatest`` skip nulls, so
+      frames shrink at the series ends exactly like SQL frames.
+
+    All expressions are offsets or running aggregates over the same window
+    order, so the plan keeps a single shuffle and sort.
+    """
+    p = F.col(price)
+    whole = series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = series().rowsBetween(Window.unboundedPreceding, 0)
+    exact = p.cast(PRICE_DECIMAL)
+    staged = df.select(
+        "*",
+        F.sum(exact).over(running).alias("_s1"),
+        F.sum(exact * exact).over(running).alias("_s2"),
+        F.count(p).over(running).alias("_c"),
+        F.sum(exact).over(whole).alias("_s1_all"),
+        F.sum(exact * exact).over(whole).alias("_s2_all"),
+        F.count(p).over(whole).alias("_c_all"),
+    )
+
+    widths = sorted({n + 1 for n in frames})
+    top = _power_of_two_at_most(max(widths))
+    blocks = {}
+    k = 1
+    staged = staged.select("*", p.alias("_lo_1"), p.alias("_hi_1"), p.alias("_flo_1"), p.alias("_fhi_1"))
+    while k < top:
+        nxt = 2 * k
+        staged = staged.select(
+            "*",
+            F.least(F.col(f"_lo_{k}"), F.lag(f"_lo_{k}", k).over(series())).alias(f"_lo_{nxt}"),
+            F.greatest(F.col(f"_hi_{k}"), F.lag(f"_hi_{k}", k).over(series())).alias(f"_hi_{nxt}"),
+            F.least(F.col(f"_flo_{k}"), F.lead(f"_flo_{k}", k).over(series())).alias(f"_flo_{nxt}"),
+            F.greatest(F.col(f"_fhi_{k}"), F.lead(f"_fhi_{k}", k).over(series())).alias(f"_fhi_{nxt}"),
+        )
+        k = nxt
+    del blocks
+
+    def frame_sums(n: int, direction: str):
+        if direction == "lag":
+            upto = (F.col("_s1"), F.col("_s2"), F.col("_c"))
+            before = tuple(F.coalesce(F.lag(c, n + 1).over(series()), F.lit(0)) for c in ("_s1", "_s2", "_c"))
+        else:
+            upto = tuple(F.coalesce(F.lead(c, n).over(series()), F.col(f"{c}_all")) for c in ("_s1", "_s2", "_c"))
+            before = tuple(F.coalesce(F.lag(c, 1).over(series()), F.lit(0)) for c in ("_s1", "_s2", "_c"))
+        d1 = (upto[0] - before[0]).cast(FRAME_SUM)
+        d2 = (upto[1] - before[1]).cast(FRAME_SQUARES)
+        c = (upto[2] - before[2])
+        return d1, d2, c
+
+    out = []
+    for direction in ("lag", "lead"):
+        for n in frames:
+            w = n + 1
+            kk = _power_of_two_at_most(w)
+            shift = w - kk
+            if direction == "lag":
+                lo = F.least(F.col(f"_lo_{kk}"), F.lag(f"_lo_{kk}", shift).over(series()))
+                hi = F.greatest(F.col(f"_hi_{kk}"), F.lag(f"_hi_{kk}", shift).over(series()))
+            else:
+                lo = F.least(F.col(f"_flo_{kk}"), F.lead(f"_flo_{kk}", shift).over(series()))
+                hi = F.greatest(F.col(f"_fhi_{kk}"), F.lead(f"_fhi_{kk}", shift).over(series()))
+            d1, d2, c = frame_sums(n, direction)
+            cd = c.cast(T.DecimalType(10, 0))
+            mean = F.when(c > 0, d1.cast(T.DoubleType()) / c)
+            spread = (cd * d2 - d1.cast(T.DecimalType(18, 6)) * d1.cast(T.DecimalType(18, 6)))
+            var = F.when(c > 1, spread.cast(T.DoubleType()) / (c * (c - 1)))
+            out += [lo.alias(f"min_{direction}_{n}"), hi.alias(f"max_{direction}_{n}"),
+                    mean.alias(f"mean_{direction}_{n}"),
+                    F.sqrt(F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0))).alias(f"std_{direction}_{n}")]
+    helpers = [c for c in staged.columns if c.startswith("_") and c not in df.columns]
+    return staged.select(*df.columns, *out).drop(*[h for h in helpers if h in df.columns])
+
+
+def price_analytics(bars: DataFrame, exact_frames: bool = False) -> DataFrame:
     """The 40-column statistics table, one row per bar.
 
     ``sma_n`` and ``std_20`` equal the trailing mean and deviation but are null
     on a symbol's first n rows. ``bb_perc_20`` is (p - mean_lag_20) / 2 times
     std_lag_20, computed from the unmasked values, so it is non-null from row 2.
+
+    The frame statistics use running sums and doubling blocks
+    (:func:`running_frame_statistics`); ``exact_frames=True`` evaluates them as
+    plain sliding windows instead, which is slower but re-aggregates each frame.
     """
-    stats = frame_statistics()
-    staged = bars.select(
-        "date", "adj_close", "symbol",
-        bar_index().alias("_row"),
-        *offset_columns(),
-        *[c.alias(name) for name, c in stats.items()],
-    )
+    base = bars.select("date", "adj_close", "symbol", bar_index().alias("_row"), *offset_columns())
+    if exact_frames:
+        staged = base.select("*", *[c.alias(name) for name, c in frame_statistics().items()])
+    else:
+        staged = running_frame_statistics(base)
     row = F.col("_row")
     derived = {
         "sma_20": F.when(row > 20, F.col("mean_lag_20")),
