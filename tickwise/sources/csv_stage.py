@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from tickwise.schemas import BAR_COLUMNS, CSV_BARS, CSV_COLUMNS
 
 DIR_COLUMN = "symbol_dir"
+# Symbols are kept verbatim, surrounding spaces included.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_bars_csv(bars: DataFrame, path: str) -> None:
@@ -22,14 +24,14 @@ def write_bars_csv(bars: DataFrame, path: str) -> None:
     staged = bars.select(*CSV_COLUMNS, F.col("symbol").alias(DIR_COLUMN))
     (staged.repartition(DIR_COLUMN).write.mode("overwrite")
      .option("header", True).option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
-     .partitionBy(DIR_COLUMN).csv(path))
+     .options(**KEEP_SPACES).partitionBy(DIR_COLUMN).csv(path))
 
 
 def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
     """Staged files read back with the fixed schema (symbols stay text, e.g. '0104729')."""
     schema = T.StructType([*CSV_BARS.fields, T.StructField(DIR_COLUMN, T.StringType(), True)])
     return (spark.read.schema(schema).option("header", True).option("dateFormat", "yyyy-MM-dd")
-            .option("mode", "FAILFAST").csv(path).drop(DIR_COLUMN).select(*BAR_COLUMNS))
+            .option("mode", "FAILFAST").options(**KEEP_SPACES).csv(path).drop(DIR_COLUMN).select(*BAR_COLUMNS))
 
 
 def read_staged_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +43,7 @@ def read_staged_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     """
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in CSV_COLUMNS])
     raw = (spark.read.schema(text_schema).option("header", False).option("mode", "PERMISSIVE")
-           .option("recursiveFileLookup", True).csv(path)
+           .option("recursiveFileLookup", True).options(**KEEP_SPACES).csv(path)
            .withColumn("_file", F.input_file_name()))
     is_header = F.lit(True)
     for c in CSV_COLUMNS:
