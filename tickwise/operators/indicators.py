@@ -105,7 +105,7 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
     whole = series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = series().rowsBetween(Window.unboundedPreceding, 0)
     exact = p.cast(PRICE_DECIMAL)
-    staged = df.select(
+    sums = df.select(
         "*",
         F.sum(exact).over(running).alias("_s1"),
         F.sum(exact * exact).over(running).alias("_s2"),
@@ -115,9 +115,33 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
         F.count(p).over(whole).alias("_c_all"),
     )
 
+    def frame_sums(n: int, direction: str):
+        names = ("_s1", "_s2", "_c")
+        if direction == "lag":
+            upto = tuple(F.col(c) for c in names)
+            before = tuple(F.coalesce(F.lag(c, n + 1).over(series()), F.lit(0)) for c in names)
+        else:
+            upto = tuple(F.coalesce(F.lead(c, n).over(series()), F.col(f"{c}_all")) for c in names)
+            before = tuple(F.coalesce(F.lag(c, 1).over(series()), F.lit(0)) for c in names)
+        d1 = (upto[0] - before[0]).cast(FRAME_SUM)
+        d2 = (upto[1] - before[1]).cast(FRAME_SQUARES)
+        return d1, d2, upto[2] - before[2]
+
+    # Means and deviations first, so only doubles travel through the later window passes.
+    moments = []
+    for direction in ("lag", "lead"):
+        for n in frames:
+            d1, d2, c = frame_sums(n, direction)
+            cd = c.cast(T.DecimalType(10, 0))
+            spread = cd * d2 - d1.cast(T.DecimalType(18, 6)) * d1.cast(T.DecimalType(18, 6))
+            var = F.when(c > 1, spread.cast(T.DoubleType()) / (c * (c - 1)))
+            moments += [F.when(c > 0, d1.cast(T.DoubleType()) / c).alias(f"mean_{direction}_{n}"),
+                        F.sqrt(F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0)))
+                        .alias(f"std_{direction}_{n}")]
+    staged = sums.select(*df.columns, *moments)
+
     widths = sorted({n + 1 for n in frames})
     top = _power_of_two_at_most(max(widths))
-    blocks = {}
     k = 1
     staged = staged.select("*", p.alias("_lo_1"), p.alias("_hi_1"), p.alias("_flo_1"), p.alias("_fhi_1"))
     while k < top:
@@ -130,19 +154,6 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
             F.greatest(F.col(f"_fhi_{k}"), F.lead(f"_fhi_{k}", k).over(series())).alias(f"_fhi_{nxt}"),
         )
         k = nxt
-    del blocks
-
-    def frame_sums(n: int, direction: str):
-        if direction == "lag":
-            upto = (F.col("_s1"), F.col("_s2"), F.col("_c"))
-            before = tuple(F.coalesce(F.lag(c, n + 1).over(series()), F.lit(0)) for c in ("_s1", "_s2", "_c"))
-        else:
-            upto = tuple(F.coalesce(F.lead(c, n).over(series()), F.col(f"{c}_all")) for c in ("_s1", "_s2", "_c"))
-            before = tuple(F.coalesce(F.lag(c, 1).over(series()), F.lit(0)) for c in ("_s1", "_s2", "_c"))
-        d1 = (upto[0] - before[0]).cast(FRAME_SUM)
-        d2 = (upto[1] - before[1]).cast(FRAME_SQUARES)
-        c = (upto[2] - before[2])
-        return d1, d2, c
 
     out = []
     for direction in ("lag", "lead"):
@@ -156,14 +167,8 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
             else:
                 lo = F.least(F.col(f"_flo_{kk}"), F.lead(f"_flo_{kk}", shift).over(series()))
                 hi = F.greatest(F.col(f"_fhi_{kk}"), F.lead(f"_fhi_{kk}", shift).over(series()))
-            d1, d2, c = frame_sums(n, direction)
-            cd = c.cast(T.DecimalType(10, 0))
-            mean = F.when(c > 0, d1.cast(T.DoubleType()) / c)
-            spread = (cd * d2 - d1.cast(T.DecimalType(18, 6)) * d1.cast(T.DecimalType(18, 6)))
-            var = F.when(c > 1, spread.cast(T.DoubleType()) / (c * (c - 1)))
             out += [lo.alias(f"min_{direction}_{n}"), hi.alias(f"max_{direction}_{n}"),
-                    mean.alias(f"mean_{direction}_{n}"),
-                    F.sqrt(F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0))).alias(f"std_{direction}_{n}")]
+                    F.col(f"mean_{direction}_{n}"), F.col(f"std_{direction}_{n}")]
     helpers = [c for c in staged.columns if c.startswith("_") and c not in df.columns]
     return staged.select(*df.columns, *out).drop(*[h for h in helpers if h in df.columns])
 
@@ -179,11 +184,12 @@ def price_analytics(bars: DataFrame, exact_frames: bool = False) -> DataFrame:
     (:func:`running_frame_statistics`); ``exact_frames=True`` evaluates them as
     plain sliding windows instead, which is slower but re-aggregates each frame.
     """
-    base = bars.select("date", "adj_close", "symbol", bar_index().alias("_row"), *offset_columns())
+    base = bars.select("date", "adj_close", "symbol")
     if exact_frames:
-        staged = base.select("*", *[c.alias(name) for name, c in frame_statistics().items()])
+        framed = base.select("*", *[c.alias(name) for name, c in frame_statistics().items()])
     else:
-        staged = running_frame_statistics(base)
+        framed = running_frame_statistics(base)
+    staged = framed.select("*", bar_index().alias("_row"), *offset_columns())
     row = F.col("_row")
     derived = {
         "sma_20": F.when(row > 20, F.col("mean_lag_20")),

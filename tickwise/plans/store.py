@@ -53,6 +53,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, bucketed
     return spark.createDataFrame([], full)
 
 
+def bucket_fingerprints(df: DataFrame) -> DataFrame:
+    """Per bucket: row count and the sum of row hashes, an order-free summary of its content."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns if c != BUCKET]).cast("decimal(38,0)")
+    return df.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("fp"))
+
+
 def check_keys(rows: DataFrame, keys=("symbol", "date")) -> None:
     """Refuse null keys and repeated keys before anything is written."""
     null_key = F.lit(False)
@@ -121,9 +127,11 @@ class Store:
         merged = B.merge_downloads(old_touched.drop(BUCKET).unionByName(
             incoming.drop(BUCKET).withColumn("conflict", F.lit(False))), keep_conflicts=True)
         merged = with_bucket(merged, self.buckets).checkpoint()
-        changed = (merged.exceptAll(old_touched.select(*merged.columns))
-                   .unionByName(old_touched.select(*merged.columns).exceptAll(merged))
-                   .select(BUCKET).distinct())
+        changed = (bucket_fingerprints(merged).alias("n")
+                   .join(bucket_fingerprints(old_touched.select(*merged.columns)).alias("o"), BUCKET, "full")
+                   .where(~(F.col("n.rows").eqNullSafe(F.col("o.rows"))
+                            & F.col("n.fp").eqNullSafe(F.col("o.fp"))))
+                   .select(BUCKET))
         # At most one id per bucket comes back to the driver.
         ids = [r[BUCKET] for r in changed.collect()]
         if ids:
