@@ -84,6 +84,23 @@ def _power_of_two_at_most(w: int) -> int:
     return k
 
 
+def trailing_means(df: DataFrame, lengths, price: str = "adj_close") -> DataFrame:
+    """Add ``_mean_n``: the mean of the non-null prices over the n + 1 rows ending at each row.
+
+    Computed as the difference of two exact running sums, constant work per row.
+    """
+    p = F.col(price)
+    running = series().rowsBetween(Window.unboundedPreceding, 0)
+    sums = df.select("*", F.sum(p.cast(PRICE_DECIMAL)).over(running).alias("_rs"),
+                     F.count(p).over(running).alias("_rc"))
+    means = []
+    for n in lengths:
+        d1 = (F.col("_rs") - F.coalesce(F.lag("_rs", n + 1).over(series()), F.lit(0))).cast(FRAME_SUM)
+        c = F.col("_rc") - F.coalesce(F.lag("_rc", n + 1).over(series()), F.lit(0))
+        means.append(F.when(c > 0, d1.cast(T.DoubleType()) / c).alias(f"_mean_{n}"))
+    return sums.select(*df.columns, *means)
+
+
 def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRAMES) -> DataFrame:
     """Add min, max, mean and sample deviation over trailing and forward frames, in O(1) per row.
 
