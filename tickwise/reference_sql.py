@@ -13,7 +13,7 @@ import re
 
 _PACKAGE = os.path.dirname(__file__)
 # Folders holding reference SQL, beside the modules whose queries they check.
-_FOLDERS = ("operators", "sources")
+_FOLDERS = ("operators", "sources", "plans")
 
 # Derived views the reference queries share, and the file defining each.
 SHARED_VIEWS = {
