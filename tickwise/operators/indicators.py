@@ -186,8 +186,7 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
                 hi = F.greatest(F.col(f"_fhi_{kk}"), F.lead(f"_fhi_{kk}", shift).over(series()))
             out += [lo.alias(f"min_{direction}_{n}"), hi.alias(f"max_{direction}_{n}"),
                     F.col(f"mean_{direction}_{n}"), F.col(f"std_{direction}_{n}")]
-    helpers = [c for c in staged.columns if c.startswith("_") and c not in df.columns]
-    return staged.select(*df.columns, *out).drop(*[h for h in helpers if h in df.columns])
+    return staged.select(*df.columns, *out)
 
 
 def price_analytics(bars: DataFrame, exact_frames: bool = False) -> DataFrame:
