@@ -39,14 +39,10 @@ def cross_events(analytics: DataFrame, fast: str = "sma_50", slow: str = "sma_20
     return events.select("date", "symbol", "event", *keep)
 
 
-def _symbol_edges(analytics: DataFrame, fast: str, slow: str) -> DataFrame:
-    """Per symbol: first date, flag of the first row and flag of the last row."""
-    flagged = analytics.select("symbol", "date", regime_flag(fast, slow).alias("_flag"))
-    return flagged.groupBy("symbol").agg(
-        F.min("date").alias("first_date"),
-        F.min_by("_flag", "date").alias("first_flag"),
-        F.max_by("_flag", "date").alias("last_flag"),
-    )
+def _flagged(analytics: DataFrame, fast: str, slow: str) -> DataFrame:
+    """Rows with their regime flag and the flag of the symbol's previous row."""
+    flagged = analytics.select("date", "symbol", regime_flag(fast, slow).alias("_flag"))
+    return flagged.withColumn("_prior", F.lag("_flag").over(series()))
 
 
 def previous_in_order(edges: DataFrame, key: str, value: str, slices: int = 64) -> DataFrame:
@@ -56,19 +52,17 @@ def previous_in_order(edges: DataFrame, key: str, value: str, slices: int = 64)
     are range-partitioned by key into ``slices`` sorted slices; within a slice
     the lag is an ordinary window, and the first row of each slice takes the
     last value of the preceding non-empty slice from a table with one row per
-    slice.
+    slice (so its size is bounded by ``slices``, whatever the data).
     """
     sliced = (edges.repartitionByRange(slices, key)
               .withColumn("_slice", F.spark_partition_id()))
     within = Window.partitionBy("_slice").orderBy(key)
     with_lag = sliced.withColumn("_prev", F.lag(value).over(within))
-    tails = (sliced.groupBy("_slice")
-             .agg(F.max_by(value, key).alias("_tail"))
-             .withColumn("_prev_tail", F.lag("_tail").over(Window.orderBy("_slice")))
-             .select("_slice", "_prev_tail"))
-    heads = sliced.groupBy("_slice").agg(F.min(key).alias("_head"))
-    joined = (with_lag.join(F.broadcast(tails), "_slice", "left")
-              .join(F.broadcast(heads), "_slice", "left"))
+    bounds = (sliced.groupBy("_slice")
+              .agg(F.max_by(value, key).alias("_tail"), F.min(key).alias("_head"))
+              .withColumn("_prev_tail", F.lag("_tail").over(Window.orderBy("_slice")))
+              .select("_slice", "_head", "_prev_tail"))
+    joined = with_lag.join(F.broadcast(bounds), "_slice", "left")
     prev = F.when(F.col(key) == F.col("_head"), F.col("_prev_tail")).otherwise(F.col("_prev"))
     return joined.select(*edges.columns, prev.alias(f"prev_{value}"))
 
@@ -81,11 +75,18 @@ def cross_events_carried(analytics: DataFrame, fast: str = "sma_50", slow: str =
     symbol's first row is compared with the preceding symbol's last row. Within
     a symbol the events equal :func:`cross_events`; only first rows can differ,
     and those come from one row per symbol, so no window spans the whole table.
-    The boundary tables hold one row per symbol or per slice; the slice count is
-    fixed, which bounds what is broadcast.
+    Both parts read the same flagged rows, whose per-symbol partitioning also
+    serves the per-symbol summary without another shuffle.
     """
-    inner = cross_events(analytics, fast, slow)
-    edges = previous_in_order(_symbol_edges(analytics, fast, slow), "symbol", "last_flag", slices)
+    flagged = _flagged(analytics, fast, slow)
+    inner = (flagged.withColumn("event", label_change(F.col("_flag"), F.col("_prior")))
+             .where(F.col("event").isNotNull()).select("date", "symbol", "event"))
+    edges = flagged.groupBy("symbol").agg(
+        F.min("date").alias("first_date"),
+        F.min_by("_flag", "date").alias("first_flag"),
+        F.max_by("_flag", "date").alias("last_flag"),
+    )
+    edges = previous_in_order(edges, "symbol", "last_flag", slices)
     boundary = (edges
                 .withColumn("event", label_change(F.col("first_flag"), F.col("prev_last_flag")))
                 .where(F.col("event").isNotNull())
