@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.operators import bars as B
-from tickwise.schemas import ANALYTICS, ANALYTICS_COLUMNS, BAR_COLUMNS, BARS, EVENTS, PRICE_COLUMNS
+from tickwise.schemas import ANALYTICS, ANALYTICS_COLUMNS, BARS, EVENTS, PRICE_COLUMNS
 from tickwise.session import checkpoint_root
 
 BUCKET = "bucket"
