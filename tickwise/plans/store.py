@@ -59,6 +59,12 @@ def bucket_fingerprints(df: DataFrame) -> DataFrame:
     return df.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("fp"))
 
 
+def symbol_fingerprints(df: DataFrame) -> DataFrame:
+    """Per symbol: row count and the sum of row hashes."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns if c != BUCKET]).cast("decimal(38,0)")
+    return df.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("fp"))
+
+
 def check_keys(rows: DataFrame, keys=("symbol", "date")) -> None:
     """Refuse null keys and repeated keys before anything is written."""
     null_key = F.lit(False)
@@ -112,11 +118,13 @@ class Store:
         """The visible bar table: one row per (symbol, date)."""
         return self.bar_state().where(~F.col("conflict")).drop("conflict", BUCKET)
 
-    def upsert_bars(self, rows: DataFrame) -> int:
+    def upsert_bars(self, rows: DataFrame, changed_symbols: bool = False):
         """Merge staged rows into the bar table, the latest fetch winning per key.
 
         Only buckets whose content changes are rewritten, so running the same
-        input again writes nothing. Returns the number of rewritten buckets.
+        input again writes nothing. Returns the number of rewritten buckets, or
+        with ``changed_symbols`` a (checkpointed) frame of the symbols whose
+        stored rows changed, for views recomputed per symbol.
         """
         incoming = with_bucket(rows.select("date", "symbol", *PRICE_COLUMNS, "load_id", "fetched_at")
                                .where(F.col("symbol").isNotNull() & F.col("date").isNotNull()),
@@ -134,9 +142,18 @@ class Store:
                    .select(BUCKET))
         # At most one id per bucket comes back to the driver.
         ids = [r[BUCKET] for r in changed.collect()]
+        symbols = None
+        if changed_symbols:
+            before = old_touched.where(F.col(BUCKET).isin(ids)).select(*merged.columns)
+            after = merged.where(F.col(BUCKET).isin(ids))
+            symbols = (symbol_fingerprints(after).alias("n")
+                       .join(symbol_fingerprints(before).alias("o"), "symbol", "full")
+                       .where(~(F.col("n.rows").eqNullSafe(F.col("o.rows"))
+                                & F.col("n.fp").eqNullSafe(F.col("o.fp"))))
+                       .select("symbol")).checkpoint()
         if ids:
             self._replace_buckets("bars", merged.where(F.col(BUCKET).isin(ids)), staged=True)
-        return len(ids)
+        return symbols if changed_symbols else len(ids)
 
     def replace_symbols(self, rows: DataFrame) -> None:
         """Swap each given symbol's whole history for ``rows``; other symbols keep theirs."""

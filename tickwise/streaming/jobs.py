@@ -51,15 +51,18 @@ def maintain_bars(stream: DataFrame, load_manifest: DataFrame, store: Store, che
                   available_now: bool = True):
     """Upsert each batch of staged rows into the bar table (latest fetch wins, whatever the order).
 
-    ``after_batch`` receives the store and the symbols the batch touched, for
-    views that are recomputed per symbol.
+    ``after_batch`` receives the store and the symbols whose bars the batch
+    changed, for views that are recomputed per symbol; a replayed batch
+    changes nothing and recomputes nothing.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = B.resolve_symbols(batch, load_manifest).where(F.col("symbol").isNotNull())
-        store.upsert_bars(rows)
-        if after_batch is not None:
-            touched = rows.select("symbol").distinct().checkpoint()
-            after_batch(store, touched)
+        if after_batch is None:
+            store.upsert_bars(rows)
+            return
+        changed = store.upsert_bars(rows, changed_symbols=True)
+        if not changed.isEmpty():
+            after_batch(store, changed)
 
     return _run(stream, handle, checkpoint, available_now)
 
