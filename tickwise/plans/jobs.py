@@ -40,7 +40,11 @@ def study_of(t: Tables) -> DataFrame:
 
 
 def current_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bars_of(Tables(spark, base_dir))
+    """Upsert all staged downloads into a bar table and return the table."""
+    t = Tables(spark, base_dir)
+    store = _fresh_store(spark, "bars")
+    store.upsert_bars(B.resolve_symbols(t.feed_bars, t.load_manifest))
+    return store.bars()
 
 
 def price_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,8 +153,13 @@ def restated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the staged rows that break a rule to a quarantine table and return it."""
+    from tickwise.session import work_dir
     t = Tables(spark, base_dir)
-    return B.validate_bars(t.feed_bars, t.load_manifest)
+    rejected = B.validate_bars(t.feed_bars, t.load_manifest)
+    path = work_dir(spark, "quarantine")
+    rejected.write.mode("append").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def replace_symbol_history(spark: SparkSession, base_dir: str) -> DataFrame:
