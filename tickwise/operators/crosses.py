@@ -69,7 +69,7 @@ def previous_in_order(edges: DataFrame, key: str, value: str, slices: int = 64)
 
 def cross_events_carried(analytics: DataFrame, fast: str = "sma_50", slow: str = "sma_200",
                          slices: int = 64) -> DataFrame:
-    """Crosses as the original view computed them: the previous flag crosses symbol boundaries.
+    """Crosses in the legacy form whose previous flag crosses symbol boundaries.
 
     Rows are ordered by symbol (byte order) then date across all symbols, so a
     symbol's first row is compared with the preceding symbol's last row. Within
