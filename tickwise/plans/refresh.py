@@ -32,7 +32,7 @@ def completed_steps(store: Store, run_id: int) -> set[str]:
 
 
 def _record(store: Store, run_id: int, step: str) -> None:
-    row = [(run_id, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    row = [(run_id, step, dt.datetime.now(dt.timezone.utc))]
     store.spark.createDataFrame(row, STEP_LOG).write.mode("append").parquet(store.path("step_log"))
 
 
