@@ -44,12 +44,30 @@ def hash_texts(texts: pa.Array, alphabet: Alphabet) -> tuple[np.ndarray, np.ndar
     return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values byte by byte: all lowest bytes first; equal bytes then stand together and compress."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, whose upper bytes are mostly zero."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
 def ask(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
     """A block's question: sorted different keys with its own value of each, by key range."""
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     ids, cuts = np.unique(shard, return_index=True)
     cuts = np.append(cuts, len(keys))
-    packed = [[x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for x in (keys, values)]
+    packed = [[how(x[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)] for how, x in ((pack_keys, keys), (pack, values))]
     return pa.table({"shard": pa.array(ids, pa.int64()), "block": pa.array(np.full(len(ids), block), pa.int64()), "keys": pa.array(packed[0], pa.binary()), "values": pa.array(packed[1], pa.binary())})
 
 
@@ -62,9 +80,9 @@ def combine(asked: DataFrame, merge: Callable[[np.ndarray, np.ndarray], np.ndarr
     """
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
+        keys = [unpack_keys(x) for x in table["keys"].to_pylist()]
         sizes = [len(x) for x in keys]
-        keys, own = np.concatenate(keys), np.frombuffer(b"".join(table["values"].to_pylist()), np.int64)
+        keys, own = np.concatenate(keys), np.concatenate([unpack(x, np.int64) for x in table["values"].to_pylist()])
         order = np.argsort(keys, kind="stable")
         ranked = keys[order]
         starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
@@ -73,7 +91,7 @@ def combine(asked: DataFrame, merge: Callable[[np.ndarray, np.ndarray], np.ndarr
         told = np.empty_like(own)
         told[order] = np.repeat(merged, np.diff(np.append(starts, len(ranked))))
         news, at = told != own, np.concatenate(([0], np.cumsum(sizes)))
-        parts = [(b, keys[i:j][news[i:j]].tobytes(), told[i:j][news[i:j]].tobytes()) for b, i, j in zip(table["block"].to_pylist(), at[:-1], at[1:], strict=True) if news[i:j].any()]
+        parts = [(b, pack_keys(keys[i:j][news[i:j]]), pack(told[i:j][news[i:j]])) for b, i, j in zip(table["block"].to_pylist(), at[:-1], at[1:], strict=True) if news[i:j].any()]
         blocks, packed, values = zip(*parts, (-1, b"", b""), strict=True)
         zeros = [0] * len(parts)
         return pa.table({"block": pa.array(blocks, pa.int64()), "keys": pa.array(packed, pa.binary()), "values": pa.array(values, pa.binary()), "n_keys": pa.array([*zeros, int(marked.sum())], pa.int64()), "total": pa.array([*zeros, int(merged[marked].sum())], pa.int64())})
@@ -85,9 +103,10 @@ class Told:
     """What the corpus told a block: values of keys that differ from the block's own."""
 
     def __init__(self, answers: pa.Table):
-        keys = np.frombuffer(b"".join(answers["keys"].to_pylist()), np.uint64)
+        keys = np.concatenate([np.zeros(0, np.uint64), *map(unpack_keys, answers["keys"].to_pylist())])
+        values = np.concatenate([np.zeros(0, np.int64), *(unpack(x, np.int64) for x in answers["values"].to_pylist())])
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], np.frombuffer(b"".join(answers["values"].to_pylist()), np.int64)[order]
+        self.keys, self.values = keys[order], values[order]
 
     def update(self, keys: np.ndarray, own: np.ndarray) -> np.ndarray:
         if not len(self.keys):

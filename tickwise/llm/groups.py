@@ -3,10 +3,11 @@
 A bucket holds items that share a signature band, so any two of its items may be
 alike. Comparing all pairs of a large bucket would grow with its square. Items
 are compared with one hub of each bucket first: the item that meets most others
-in all its buckets, which in a family of edited copies is the original. Buckets
-whose items then still lie in several groups are compared with more hubs in
-each round, until every item has been one. No bucket is cut, and no pair that
-could join two groups stays untested.
+in all its buckets, which in a family of edited copies is the original. Items
+that this leaves outside their bucket's main group are compared with several
+members of that group and of the rest, new ones in each round, for as long as
+rounds find links. Buckets of up to ``MORE_HUBS`` items are thereby compared in
+full, and no bucket is cut or skipped for its size.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.store import stored
 
-#: Hubs of a bucket in the second round; each further round has so many times more.
-MORE_HUBS = 32
+#: Members of a bucket's main group, and of the rest, that the rest is compared with in each round.
+MORE_HUBS = 8
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -52,6 +53,15 @@ def pairs_with(members: DataFrame, hubs: DataFrame) -> DataFrame:
     return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
+def left_outside(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of buckets that hold several groups, with those outside the group of the bucket's hub marked."""
+    labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = labelled.groupBy("bucket").agg(F.max(F.struct("meets", "node", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    labelled = labelled.join(main.where("low != high").select("bucket", "main"), "bucket").withColumn("outside", F.col("root") != F.col("main"))
+    rest = labelled.where("outside").groupBy("bucket").agg(F.count("*").alias("rest"))
+    return labelled.join(rest, "bucket")
+
+
 def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups of nodes that a chain of alike pairs connects.
 
@@ -63,23 +73,18 @@ def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) ->
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(sizes, "bucket"), "bucket_members")
     meets = members.groupBy("node").agg(F.sum("size").alias("meets"))
-    hubs = members.join(meets, "node").groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("node"))
+    members = stored(members.join(meets, "node"), "bucket_members")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("node"))
     alone = F.col("node").alias("root")
     links = stored(alike(pairs_with(members.select("*", alone), hubs.select("*", alone))), "links")
-    roots = components(links)
-    reach = MORE_HUBS
+    turn = 0
     while True:
-        labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-        members = stored(labelled.join(split, "bucket"), "split_buckets").drop("root")
-        largest = members.agg(F.max("size")).first()[0]
-        if largest is None:
-            return roots
-        labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        chosen = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("size") < F.lit(float(reach))
-        links = links.union(stored(alike(pairs_with(labelled, labelled.where(chosen))), "links"))
+        turn += 1
         roots = components(links)
-        if reach >= largest:
+        split = stored(left_outside(members, roots), "split_buckets")
+        drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        hubs = split.where(drawn * F.when(F.col("outside"), F.col("rest")).otherwise(F.col("size") - F.col("rest")) < MORE_HUBS)
+        found = stored(alike(pairs_with(split.where("outside"), hubs)), "links")
+        if found.isEmpty():
             return roots
-        members = members.where(F.col("size") > reach)
-        reach *= MORE_HUBS
+        links = links.union(found)

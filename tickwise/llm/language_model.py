@@ -24,6 +24,7 @@ BUCKETS = 48
 #: Probabilities are counted for the weights in steps of a quarter of a power of two.
 STEPS = 4
 NEVER = 999
+SHIFT = 8192
 
 
 class Tokens:
@@ -36,38 +37,34 @@ class Tokens:
         self.doc = np.repeat(docs, np.diff(self.first))
         token = np.full(len(self.doc), END)
         token[np.arange(len(hashes)) + np.repeat(docs, np.diff(first))] = hashes
-        before = np.empty_like(token)
-        before[1:] = token[:-1]
-        before[self.first[:-1]] = END  # a text starts where another has ended
-        self.single = token | np.uint64(1)
-        self.double = mix(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(1)
-        self.before = before | np.uint64(1)
+        self.keys = np.concatenate((token | np.uint64(1), mix(self.previous(token, END) * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(1)))
         self.train = table["train"].to_numpy(zero_copy_only=False).astype(bool)
 
 
-def tally(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different keys, the sum of weights of each, and each place's key number."""
-    different, number = np.unique(keys, return_inverse=True)
-    return different, np.bincount(number, weights, len(different)).astype(np.int64), number
+    def previous(self, values: np.ndarray, at_start: np.generic) -> np.ndarray:
+        """For each token the value of the one before; a text starts where another has ended."""
+        out = np.empty_like(values)
+        out[1:] = values[:-1]
+        out[self.first[:-1]] = at_start
+        return out
 
 
 class Counts:
-    """Corpus counts of every token of a block, of the token before and of both."""
+    """How often the corpus and how often a token's own document hold the token and the pair it ends."""
 
     def __init__(self, table: pa.Table, told: Told):
         self.tokens = tokens = Tokens(table)
-        trains = tokens.train[tokens.doc]
-        keys, own, number = tally(tokens.single, trains)
-        known = told.update(keys, own)
-        self.single, self.before = known[number], known[np.searchsorted(keys, tokens.before)]
-        keys, own, number = tally(tokens.double, trains)
-        self.double = told.update(keys, own)[number]
+        keys, number = np.unique(tokens.keys, return_inverse=True)
+        del tokens.keys
+        known = told.update(keys, np.bincount(number, np.tile(tokens.train[tokens.doc], 2), len(keys)).astype(np.int64))
+        self.single, self.double = known[number].reshape(2, -1)
+        self.before = tokens.previous(self.single, self.single[-1])
+        self.number = number.astype(np.int32).reshape(2, -1)
 
-    def own(self, keys: np.ndarray, of: np.ndarray | None = None) -> np.ndarray:
-        """How often a token's own document holds its key (or those of ``of``)."""
-        inside = lambda x: mix(x + self.tokens.doc.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-        different, counts = np.unique(inside(keys), return_counts=True)
-        return counts[np.searchsorted(different, inside(keys if of is None else of))]
+    def own(self, kind: int) -> np.ndarray:
+        """Counts in the own document: of tokens (0) or pairs (1)."""
+        _, number, counts = np.unique((self.tokens.doc << 32) + self.number[kind], return_inverse=True, return_counts=True)
+        return counts[number]
 
 
 def rate(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -108,8 +105,9 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         tokens = Tokens(table)
-        trains = tokens.train[tokens.doc]
-        keys, counts, _ = tally(np.concatenate((tokens.single, tokens.double)), np.concatenate((trains, trains)))
+        keys, counts = np.unique(tokens.keys, return_counts=True)
+        held_out, extra = np.unique(tokens.keys[np.tile(~tokens.train[tokens.doc], 2)], return_counts=True)
+        counts[np.searchsorted(keys, held_out)] -= extra
         return ask(table["block"][0].as_py(), keys, counts, n)
 
     counted = stored(combine(blocks.groupBy("block").applyInArrow(count, ASKED), np.add.reduceat), "ngram_counts")
@@ -119,17 +117,19 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     def held_out(table: pa.Table, told: Told) -> pa.Table:
         counts = Counts(table, told)
         tokens = counts.tokens
-        before = counts.before - counts.own(tokens.single, tokens.before)
-        follows = rate(counts.double - counts.own(tokens.double), before)
-        occurs = rate(counts.single - counts.own(tokens.single), total - np.diff(tokens.first)[tokens.doc])
-        step = lambda p: np.where(p > 0, np.round(STEPS * np.log2(np.maximum(p, 1e-300))), NEVER).astype(np.int64)
-        cells, sizes = np.unique(np.stack((bucket(before), step(follows), step(occurs)))[:, tokens.train[tokens.doc]], axis=1, return_counts=True)
-        return pa.table({"seen": cells[0], "follows": cells[1], "occurs": cells[2], "n": sizes})
+        single = counts.own(0)
+        before = counts.before - tokens.previous(single, 1)
+        follows = rate(counts.double - counts.own(1), before)
+        occurs = rate(counts.single - single, total - np.diff(tokens.first)[tokens.doc])
+        step = lambda p: np.where(p > 0, np.round(STEPS * np.log2(np.maximum(p, 1e-300))), NEVER).astype(np.int64) + SHIFT
+        cells = ((bucket(before) << 32) + (step(follows) << 16) + step(occurs))[tokens.train[tokens.doc]]
+        cells, sizes = np.unique(cells, return_counts=True)
+        return pa.table({"cell": cells, "n": sizes})
 
     with shuffles_dropped(docs.sparkSession):
-        cells = with_answers(blocks, counted, held_out, "seen long, follows long, occurs long, n long").groupBy("seen", "follows", "occurs").agg(F.sum("n")).toPandas().to_numpy(np.int64).reshape(-1, 4).T
-    back = lambda steps: np.where(steps == NEVER, 0.0, 2.0 ** (steps / STEPS))
-    weights = learn_weights(cells[0], back(cells[1]), back(cells[2]), cells[3], flat)
+        cells = with_answers(blocks, counted, held_out, "cell long, n long").groupBy("cell").agg(F.sum("n")).toPandas().to_numpy(np.int64).reshape(-1, 2).T
+    back = lambda steps: np.where(steps == NEVER + SHIFT, 0.0, 2.0 ** ((steps - SHIFT) / STEPS))
+    weights = learn_weights(cells[0] >> 32, back((cells[0] >> 16) & 0xFFFF), back(cells[0] & 0xFFFF), cells[1], flat)
 
     def score(table: pa.Table, told: Told) -> pa.Table:
         counts = Counts(table, told)
