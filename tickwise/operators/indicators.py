@@ -97,7 +97,7 @@ def trailing_means(df: DataFrame, lengths, price: str = "adj_close") -> DataFram
     for n in lengths:
         d1 = (F.col("_rs") - F.coalesce(F.lag("_rs", n + 1).over(series()), F.lit(0))).cast(FRAME_SUM)
         c = F.col("_rc") - F.coalesce(F.lag("_rc", n + 1).over(series()), F.lit(0))
-        means.append(F.when(c > 0, d1.cast(T.DoubleType()) / c).alias(f"_mean_{n}"))
+        means.append(F.when(c > 0, (d1 / c.cast(T.DecimalType(10, 0))).cast(T.DoubleType())).alias(f"_mean_{n}"))
     return sums.select(*df.columns, *means)
 
 
@@ -106,7 +106,8 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
 
     * Means and deviations come from running sums of the price, its square and
       its count, taken in exact decimal arithmetic; a frame's sums are the
-      difference of two running sums, so nothing cancels. The deviation is
+      difference of two running sums, so nothing cancels. Means are divided in
+      decimal too, so frames of equal prices have equal means. The deviation is
       sqrt((c * sum(p^2) - sum(p)^2) / (c * (c - 1))), evaluated exactly and
       rounded once to double.
     * Minima and maxima use doubling blocks: the extreme over 2k rows is the
@@ -152,7 +153,7 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
             cd = c.cast(T.DecimalType(10, 0))
             spread = cd * d2 - d1.cast(T.DecimalType(18, 6)) * d1.cast(T.DecimalType(18, 6))
             var = F.when(c > 1, spread.cast(T.DoubleType()) / (c * (c - 1)))
-            moments += [F.when(c > 0, d1.cast(T.DoubleType()) / c).alias(f"mean_{direction}_{n}"),
+            moments += [F.when(c > 0, (d1 / c.cast(T.DecimalType(10, 0))).cast(T.DoubleType())).alias(f"mean_{direction}_{n}"),
                         F.sqrt(F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0)))
                         .alias(f"std_{direction}_{n}")]
     staged = sums.select(*df.columns, *moments)

@@ -162,16 +162,6 @@ def validate_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(path)
 
 
-def replace_symbol_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return B.replace_symbol_history(t.feed_bars, t.load_manifest)
-
-
-def delete_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return B.delete_symbols(bars_of(t), t.tracked_symbols)
-
-
 # Market-wide views.
 
 def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def read_staged_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     good = files.where(F.col("_ok")).select("_file")
     rejected_files = files.where(~F.col("_ok")).select(F.col("_file").alias("file"))
     typed = (raw.join(good, "_file", "left_semi").where(~is_header)
-             .select(F.to_date("date", "yyyy-MM-dd").alias("date"),
+             .select(F.try_to_date("date", "yyyy-MM-dd").alias("date"),
                      *[F.col(c).try_cast(T.DoubleType()).alias(c) for c in CSV_COLUMNS[1:-1]],
                      F.col("symbol"), "_file"))
     return typed, rejected_files

@@ -87,7 +87,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     fields = F.from_json(F.col("_fields"), _TEXT_MAP)
     by_label = {col: parse_number(fields[label]) for label, col in VENDOR_LABELS.items()}
     return exploded.select(
-        F.to_date("_day", "yyyy-MM-dd").alias("date"), "symbol",
+        F.try_to_date("_day", "yyyy-MM-dd").alias("date"), "symbol",
         *[by_label[c].alias(c) for c in PRICE_COLUMNS],
         "load_id", "fetched_at",
     ).select(*BAR_COLUMNS, "load_id", "fetched_at")
