@@ -6,8 +6,8 @@ are compared with one hub of each bucket first: the item that meets most others
 in all its buckets, which in a family of edited copies is the original. Items
 that this leaves outside their bucket's main group are compared with several
 members of that group and of the rest, new ones in each round, for as long as
-rounds find links. Buckets of up to ``MORE_HUBS`` items are thereby compared in
-full, and no bucket is cut or skipped for its size.
+rounds find links among the bucket's items. Buckets of up to ``MORE_HUBS`` items
+are thereby compared in full, and no bucket is cut or skipped for its size.
 """
 
 from __future__ import annotations
@@ -87,4 +87,8 @@ def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) ->
         found = stored(alike(pairs_with(split.where("outside"), hubs)), "links")
         if found.isEmpty():
             return roots
-        links = links.union(found)
+        # Only buckets with newly linked items can still have more to find.
+        linked = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        active = split.join(linked, "node", "left_semi").select("bucket").distinct()
+        members = split.select("bucket", "node", "size", "meets").join(active, "bucket", "left_semi")
+        links = roots.toDF("a", "b").union(found)
