@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.store import stored
@@ -46,11 +46,11 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def pairs_with(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Different pairs of members and hubs of one bucket that lie in different groups."""
-    hubs = hubs.select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"))
-    met = members.join(hubs, "bucket").where("root != hub_root")
-    return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+def pairs_with(members: DataFrame, hubs: DataFrame, promising: Callable[[Column, Column], Column]) -> DataFrame:
+    """Different promising pairs of members and hubs of one bucket that lie in different groups."""
+    hubs = hubs.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("node", "root", "sketch")])
+    met = members.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & promising(F.col("sketch"), F.col("hub_sketch")))
+    return met.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
 
 
 def left_outside(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -62,21 +62,23 @@ def left_outside(members: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.join(rest, "bucket")
 
 
-def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame], promising: Callable[[Column, Column], Column]) -> DataFrame:
     """Groups of nodes that a chain of alike pairs connects.
 
-    ``members`` has the columns bucket and node (whole numbers), ``alike`` keeps
-    those rows of a table of pairs (a, b) that are alike. Returns node and root
-    for every node with an alike one; root is the least node of the group.
+    ``members`` has the columns bucket and node (whole numbers), each pair once,
+    and sketch, a small summary of the node. ``promising`` tells from two
+    sketches whether their nodes can be alike, so that hopeless pairs end in the
+    join that finds them. ``alike`` keeps those rows of a table of pairs (a, b)
+    that are alike. Returns node and root for every node with an alike one; root
+    is the least node of the group.
     """
-    members = members.distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(sizes, "bucket"), "bucket_members")
     meets = members.groupBy("node").agg(F.sum("size").alias("meets"))
     members = stored(members.join(meets, "node"), "bucket_members")
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("meets", "node"))["node"].alias("node"))
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("meets", "node", "sketch")).alias("hub")).select("bucket", "hub.node", "hub.sketch")
     alone = F.col("node").alias("root")
-    links = stored(alike(pairs_with(members.select("*", alone), hubs.select("*", alone))), "links")
+    links = stored(alike(pairs_with(members.select("*", alone), hubs.select("*", alone), promising)), "links")
     turn = 0
     while True:
         turn += 1
@@ -84,11 +86,11 @@ def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame]) ->
         split = stored(left_outside(members, roots), "split_buckets")
         drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
         hubs = split.where(drawn * F.when(F.col("outside"), F.col("rest")).otherwise(F.col("size") - F.col("rest")) < MORE_HUBS)
-        found = stored(alike(pairs_with(split.where("outside"), hubs)), "links")
+        found = stored(alike(pairs_with(split.where("outside"), hubs, promising)), "links")
         if found.isEmpty():
             return roots
         # Only buckets with newly linked items can still have more to find.
         linked = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         active = split.join(linked, "node", "left_semi").select("bucket").distinct()
-        members = split.select("bucket", "node", "size", "meets").join(active, "bucket", "left_semi")
+        members = split.select("bucket", "node", "sketch", "size", "meets").join(active, "bucket", "left_semi")
         links = roots.toDF("a", "b").union(found)

@@ -11,11 +11,12 @@ share a band of coordinates are compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.groups import alike_groups
@@ -25,6 +26,8 @@ from tickwise.llm.words import SPACED_LOWER, Words, lists, mix, pieces, windows
 SHINGLE = 5
 BANDS, ROWS = 24, 6
 COORDINATES = BANDS * ROWS
+#: A sketch keeps two bits of each coordinate, in as many whole numbers for each of both.
+SKETCH_PARTS = 3
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 Weight = Callable[[np.ndarray], np.ndarray]
@@ -84,6 +87,30 @@ def throw_darts(text: np.ndarray, keys: np.ndarray, weights: np.ndarray, n_texts
     return signature
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """Two bits of every coordinate, packed: the first bits in one half of a row, the second in the other."""
+    bits = mix(signature).reshape(len(signature), SKETCH_PARTS, -1)
+    places = np.arange(bits.shape[2], dtype=np.uint64)
+    return np.concatenate([((bits >> np.uint64(k) & np.uint64(1)) << places).sum(axis=2, dtype=np.uint64) for k in (0, 1)], axis=1).view(np.int64)
+
+
+def can_reach(threshold: float) -> Callable[[Column, Column], Column]:
+    """Whether two sketches leave room for a similarity of ``threshold``.
+
+    Coordinates of sets that are so alike differ in a sketch with a probability of
+    3/4 of the rest to 1. Five standard deviations more than expected rule a pair
+    out, which loses far fewer alike pairs than the bands do.
+    """
+    rate = (1 - threshold) * 3 / 4
+    most = COORDINATES * rate + 5 * math.sqrt(COORDINATES * rate * (1 - rate))
+
+    def judge(a: Column, b: Column) -> Column:
+        first, second = ([a[k + at].bitwiseXOR(b[k + at]) for k in range(SKETCH_PARTS)] for at in (0, SKETCH_PARTS))
+        return sum((F.bit_count(x.bitwiseOR(y)) for x, y in zip(first, second, strict=True)), F.lit(0)) <= most
+
+    return judge
+
+
 def weighted_jaccard(a: pa.ChunkedArray, b: pa.ChunkedArray) -> float:
     """Similarity of two packed shingle sets."""
     (x, v), (y, w) = ((np.frombuffer(s, np.uint32).reshape(2, -1)) for s in (a, b))
@@ -117,7 +144,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np
                     bands = mix(bands + signature[:, k::ROWS] + GOLDEN)
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 some = np.bincount(text, minlength=high - low) > 0
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low), batch.column("node").slice(low, high - low), lists(pa.array(bands[some].ravel()), np.where(some, BANDS, 0))], names=["doc_id", "node", "bands"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low), batch.column("node").slice(low, high - low), lists(pa.array(bands[some].ravel()), np.where(some, BANDS, 0)), lists(pa.array(sketches(signature).ravel()), np.full(high - low, 2 * SKETCH_PARTS))], names=["doc_id", "node", "bands", "sketch"])
 
     def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,8 +164,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(sign, f"doc_id {kind}, node long, bands array<long>"), "signatures")
-    members = signed.select(F.explode("bands").alias("bucket"), "node").distinct()
+    signed = stored(docs.mapInArrow(sign, f"doc_id {kind}, node long, bands array<long>, sketch array<long>"), "signatures")
+    members = signed.dropDuplicates(["node"]).select(F.explode("bands").alias("bucket"), "node", "sketch")
     shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     candidates = members.join(shared, "bucket").select("node").distinct()
     texts = docs.select("node", "text").join(stored(candidates, "candidates"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
@@ -148,7 +175,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np
         of_a, of_b = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
         return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(compare, "a long, b long")
 
-    roots = alike_groups(members, alike)
+    roots = alike_groups(members, alike, can_reach(threshold))
     grouped = signed.select("doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return grouped.join(least, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
