@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import ROUND_FLOOR, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +161,20 @@ def test_rounding_goes_half_toward_plus_infinity(spark):
     texts = [r[0] for r in spark.createDataFrame([(1.02,), (1.000005,), (0.99999,), (None,), (1.0,)], "r double")
              .select(percent_text("r")).collect()]
     assert texts == ["2%", "0.001%", "-0.001%", None, "0%"]
+
+
+def test_rounding_agrees_with_decimal_arithmetic(spark):
+    halves = [k / 2000 for k in range(-9, 10, 2)] + [123.4565, -123.4565, 1e15, 3e20, 0.0024999999999941735]
+    values = [y for x in halves for y in (math.nextafter(x, -math.inf), x, math.nextafter(x, math.inf))]
+    exact = [(Decimal(repr(x)) + Decimal("0.0005")).quantize(Decimal("0.001"), ROUND_FLOOR) for x in values]
+    df = spark.createDataFrame([(k, x) for k, x in enumerate(values)], "k int, x double")
+    assert [r[0] for r in df.orderBy("k").select(round_half_up("x", 3)).collect()] == [float(x) for x in exact]
+    assert spark.createDataFrame([(1.000025,)], "r double").select(percent_text("r")).first()[0] == "0.002%"
+
+
+def test_previous_value_of_many_keys_over_many_slices(spark):
+    n = 150_000
+    edges = spark.range(n, numPartitions=40).select(F.format_string("%06d", "id").alias("symbol"), "id", (F.col("id") % 3).alias("flag"))
+    got = C.previous_in_order(edges, "symbol", "flag", slices=64)
+    wrong = got.where(~F.col("prev_flag").eqNullSafe(F.when(F.col("id") > 0, (F.col("id") - 1) % 3)))
+    assert got.count() == n and wrong.count() == 0

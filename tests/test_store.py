@@ -103,3 +103,16 @@ def test_symbols_survive_csv_staging_verbatim(spark):
     assert sorted(back.collect()) == sorted(bars.collect())
     rows, rejected = csv_stage.read_staged_files(spark, path)
     assert rejected.count() == 0 and rows.count() == 7
+
+
+def test_staged_files_with_a_surplus_column_or_an_unreadable_date(spark, tmp_path):
+    header = ",".join(csv_stage.CSV_COLUMNS)
+    row = ",1,1,1,1,1,1,1,0,AAA"
+    # The second file is broken on purpose.
+    (tmp_path / "good.csv").write_text(f"{header}\n2024-01-02{row}\nnotadate{row}\n")
+    (tmp_path / "surplus.csv").write_text(f"{header},more\n2024-01-03{row},7\n")
+    rows, rejected = csv_stage.read_staged_files(spark, str(tmp_path))
+    assert [r["file"].rsplit("/", 1)[1] for r in rejected.collect()] == ["surplus.csv"]
+    ok, bad = csv_stage.split_loadable(rows)
+    assert [str(r["date"]) for r in ok.collect()] == ["2024-01-02"]
+    assert [r["reason"] for r in bad.collect()] == ["null_date"]

@@ -7,6 +7,8 @@ null, which is how missing prices are reported everywhere in the library.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, functions as F, types as T
 
 ColumnOrName = Column | str
@@ -52,25 +54,31 @@ def trading_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.when(F.datediff(end, start) > 1, F.size(open_days)).otherwise(F.lit(0))
 
 
+#: Doubles from here on are multiples of 1/8, so up to three decimals of them never need rounding.
+WHOLE_FROM = 1e15
+
+
+def _rounded(x: Column, digits: int) -> Column:
+    """The decimal that the shortest text of ``x`` spells, rounded half toward +infinity; null from 1e15 on."""
+    exact = F.when(F.abs(x) < WHOLE_FROM, x).cast("string").try_cast(T.DecimalType(37, 22))
+    return F.floor(exact + F.lit(Decimal(5).scaleb(-digits - 1)), F.lit(digits))
+
+
 def round_half_up(x: ColumnOrName, digits: int) -> Column:
-    """Round to ``digits`` decimals, halves toward +infinity, on the shortest decimal form.
+    """Round to ``digits`` (at most 3) decimals, halves toward +infinity, on the shortest decimal form.
 
     The double is first turned into the decimal its shortest text spells, so
     1.0005 rounds to 1.001 and -1.0005 to -1.0, as a user reading the printed
-    value would expect. Returns a double.
+    value would expect. Returns a double; NaN gives null.
     """
-    exact = _col(x).try_cast(T.DecimalType(38, 12))
-    scale = 10 ** digits
-    rounded = F.floor(exact * scale + F.lit("0.5").cast(T.DecimalType(2, 1))) / scale
-    return rounded.cast(T.DecimalType(38, digits)).cast(T.DoubleType())
-
-
-def _plain_decimal_text(x: ColumnOrName, digits: int) -> Column:
-    exact = _col(x).try_cast(T.DecimalType(38, 12))
-    scale = 10 ** digits
-    rounded = (F.floor(exact * scale + F.lit("0.5").cast(T.DecimalType(2, 1))) / scale).cast(
-        T.DecimalType(38, digits))
-    text = F.regexp_replace(F.regexp_replace(rounded.cast("string"), r"0+$", ""), r"\.$", "")
+    x = nan_to_null(x)
+    return F.coalesce(_rounded(x, digits).cast(T.DoubleType()), x)
+
+
+def _plain_decimal_text(x: Column, digits: int) -> Column:
+    x = nan_to_null(x)
+    number = F.coalesce(_rounded(x, digits).cast("string"), x.try_cast(T.DecimalType(38, 3)).cast("string"), x.cast("string"))
+    text = F.when(number.contains("."), F.regexp_replace(number, r"\.?0+$", "")).otherwise(number)
     return F.when(text == "-0", F.lit("0")).otherwise(text)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickwise.operators.indicators import series
 from tickwise.schemas import DEATH, GOLDEN
+from tickwise.session import checkpoint_root
 
 
 def regime_flag(fast: str = "sma_50", slow: str = "sma_200") -> Column:
@@ -52,10 +53,13 @@ def previous_in_order(edges: DataFrame, key: str, value: str, slices: int = 64)
     are range-partitioned by key into ``slices`` sorted slices; within a slice
     the lag is an ordinary window, and the first row of each slice takes the
     last value of the preceding non-empty slice from a table with one row per
-    slice (so its size is bounded by ``slices``, whatever the data).
+    slice (so its size is bounded by ``slices``, whatever the data). The slices
+    are written once: their bounds are sampled, so a second run of the same plan
+    could cut the rows elsewhere.
     """
+    checkpoint_root(edges.sparkSession)
     sliced = (edges.repartitionByRange(slices, key)
-              .withColumn("_slice", F.spark_partition_id()))
+              .withColumn("_slice", F.spark_partition_id()).checkpoint())
     within = Window.partitionBy("_slice").orderBy(key)
     with_lag = sliced.withColumn("_prev", F.lag(value).over(within))
     bounds = (sliced.groupBy("_slice")

@@ -1,8 +1,9 @@
 """Learned views of the crosses and bars, trained with Spark ML (distributed, no driver-side data).
 
 Every model is trained on the past and applied to the future: rows are split
-at a date quantile of the data, so no feature or label of the scoring period
-leaks into training. Features are trailing statistics only; labels look
+at a date quantile of the data, and rows whose outcome was only known later are
+held back, so nothing of the scoring period leaks into training. Rows without
+all features are returned without a score. Features are trailing statistics only; labels look
 forward.
 """
 
@@ -50,6 +51,16 @@ def trailing_features(p: str = "adj_close") -> dict[str, Column]:
     }
 
 
+def _complete(names: list[str]) -> Column:
+    """True where all the named features are numbers."""
+    return F.forall(F.array(*names), lambda x: x.isNotNull() & ~F.isnan(x))
+
+
+def _split(learned_from: Column, cutoff: Column, later: str) -> Column:
+    """'train', 'held_back' (before the split date, but not learned from) or ``later``."""
+    return F.when(F.col("date") >= cutoff, F.lit(later)).when(learned_from, F.lit("train")).otherwise(F.lit("held_back"))
+
+
 def _with_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
     feats = trailing_features()
     return df.select("*", *[c.alias(n) for n, c in feats.items()]), list(feats)
@@ -59,21 +70,23 @@ def cross_outcome_model(analytics: DataFrame, train_share: float = 0.8, horizon:
     """Probability that the price is higher ``horizon`` rows after each cross.
 
     A logistic regression on trailing features and the cross kind is trained
-    on crosses before the split date whose outcome is known; every cross from
-    the split date on is scored. Columns: date, symbol, event, split
-    ('train' or 'recent'), up (the known outcome, null when not yet known),
+    on crosses whose outcome was known before the split date; every cross with
+    all features is scored. Columns: date, symbol, event, split ('train',
+    'held_back' or 'recent'), up (the known outcome, null when not yet known),
     prob_up and predicted_up.
     """
     rows, names = _with_features(analytics.withColumn(
         "_up", F.when(F.col(f"adj_close_lead_{horizon}").isNotNull() & F.col("adj_close").isNotNull(),
-                      (F.col(f"adj_close_lead_{horizon}") > F.col("adj_close")).cast("int"))))
-    crosses = cross_events(rows, keep=("_up", *names))
+                      (F.col(f"adj_close_lead_{horizon}") > F.col("adj_close")).cast("int")))
+        .withColumn("_known", F.lead("date", horizon).over(series())))
+    crosses = cross_events(rows, keep=("_up", "_known", *names))
     crosses = crosses.withColumn("f_golden", (F.col("event") == GOLDEN).cast("double"))
     names = [*names, "f_golden"]
-    usable = _materialise(crosses.na.drop(subset=names))
+    crosses = _materialise(crosses.withColumn("_complete", _complete(names)))
+    usable = crosses.where("_complete")
     cutoff = _split_date(usable, train_share)
-    train = usable.where((F.col("date") < cutoff) & F.col("_up").isNotNull())
-    recent = usable.where(F.col("date") >= cutoff)
+    learned_from = F.col("_complete") & (F.col("_known") < cutoff) & F.col("_up").isNotNull()
+    train = usable.where(learned_from)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True),
@@ -81,31 +94,31 @@ def cross_outcome_model(analytics: DataFrame, train_share: float = 0.8, horizon:
                            probabilityCol="_p", predictionCol="_pred", rawPredictionCol="_rp"),
     ])
     model = pipeline.fit(train.withColumn("_label", F.col("_up").cast("double")))
-    scored = model.transform(train.withColumn("split", F.lit("train"))
-                             .unionByName(recent.withColumn("split", F.lit("recent"))))
-    return scored.select("date", "symbol", "event", "split", F.col("_up").alias("up"),
-                         vector_to_array("_p")[1].alias("prob_up"),
-                         F.col("_pred").cast("int").alias("predicted_up"))
+    known = ["date", "symbol", "event", _split(learned_from, cutoff, "recent").alias("split"), F.col("_up").alias("up")]
+    scored = model.transform(usable).select(*known, vector_to_array("_p")[1].alias("prob_up"),
+                                            F.col("_pred").cast("int").alias("predicted_up"))
+    return scored.unionByName(crosses.where("not _complete").select(*known), allowMissingColumns=True)
 
 
 def volatility_forecast(analytics: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Forecast of each bar's 21-row forward price deviation from trailing statistics.
 
     The target is std_lead_20 relative to the price; a linear regression on
-    trailing features is trained on bars before the split date whose forward
-    frame is complete, and applied to every bar from that date on. The naive
-    forecast (today's trailing deviation) is returned for comparison.
+    trailing features is trained on bars whose forward frame was complete before
+    the split date, and applied to every bar with a price and all features. The
+    naive forecast (today's trailing deviation) is returned for comparison; split
+    is 'train', 'held_back' or 'forecast'.
     Columns: symbol, date, split, actual_std_20, forecast_std_20, naive_std_20.
     """
     rows, names = _with_features(analytics)
-    rows = rows.withColumn("_target", ratio("std_lead_20", "adj_close"))
-    usable = _materialise(rows.select("symbol", "date", "adj_close", "adj_close_lead_20", "std_lead_20",
-                                      "std_lag_20", "_target", *names)
-                          .na.drop(subset=names).where(F.col("adj_close") > 0))
+    bars = _materialise(rows.select(
+        "symbol", "date", "adj_close", "std_lead_20", "std_lag_20", *names,
+        ratio("std_lead_20", "adj_close").alias("_target"), F.lead("date", 20).over(series()).alias("_known"),
+        (_complete(names) & F.coalesce(F.col("adj_close") > 0, F.lit(False))).alias("_complete")))
+    usable = bars.where("_complete")
     cutoff = _split_date(usable, train_share)
-    complete = F.col("adj_close_lead_20").isNotNull() & F.col("_target").isNotNull()
-    train = usable.where((F.col("date") < cutoff) & complete)
-    later = usable.where(F.col("date") >= cutoff)
+    learned_from = F.col("_complete") & (F.col("_known") < cutoff) & F.col("_target").isNotNull()
+    train = usable.where(learned_from)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True),
@@ -113,18 +126,27 @@ def volatility_forecast(analytics: DataFrame, train_share: float = 0.8) -> DataF
                          regParam=0.001, elasticNetParam=0.0),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(train.withColumn("split", F.lit("train"))
-                             .unionByName(later.withColumn("split", F.lit("forecast"))))
+    scored = model.transform(usable).unionByName(bars.where("not _complete"), allowMissingColumns=True)
+    forecast = F.when(F.col("_pred").isNotNull(), F.greatest(F.col("_pred"), F.lit(0.0)) * F.col("adj_close"))
     return scored.select(
-        "symbol", "date", "split",
-        F.col("std_lead_20").alias("actual_std_20"),
-        (F.greatest(F.col("_pred"), F.lit(0.0)) * F.col("adj_close")).alias("forecast_std_20"),
+        "symbol", "date", _split(learned_from, cutoff, "forecast").alias("split"),
+        F.col("std_lead_20").alias("actual_std_20"), forecast.alias("forecast_std_20"),
         F.col("std_lag_20").alias("naive_std_20"),
     )
 
 
+def without_price_errors(bars: DataFrame, p: str = "adj_close", factor: float = 3.0) -> DataFrame:
+    """Bars whose price is positive and within ``factor`` of the middle one of itself and its neighbours.
+
+    A single zero or a price ten times too high goes; a lasting change of level stays.
+    """
+    priced = bars.where(F.col(p) > 0)
+    near = F.sort_array(F.array(F.coalesce(F.lag(p).over(series()), p), p, F.coalesce(F.lead(p).over(series()), p)))
+    return priced.withColumn("_middle", near[1]).where(F.col(p).between(F.col("_middle") / factor, F.col("_middle") * factor)).drop("_middle")
+
+
 def symbol_profiles(bars: DataFrame, p: str = "adj_close") -> DataFrame:
-    """Per symbol: mean and deviation of daily log returns, mean 21-row volatility and drawdown."""
+    """Per symbol: mean and deviation of daily log returns, their number, and the worst drawdown."""
     prev = F.lag(p).over(series())
     ret = F.when((F.col(p) > 0) & (prev > 0), F.log(F.col(p) / prev))
     peak = F.max(p).over(series().rowsBetween(Window.unboundedPreceding, 0))
@@ -141,14 +163,19 @@ def symbol_profiles(bars: DataFrame, p: str = "adj_close") -> DataFrame:
 def regime_clusters(bars: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Group symbols into ``k`` regimes by return, volatility and drawdown (k-means on scaled features).
 
-    Columns: symbol, cluster, mean_return, volatility, worst_drawdown.
+    Single wrong prices are left out. Symbols with fewer than two returns have no
+    cluster. Columns: symbol, cluster, mean_return, volatility, worst_drawdown.
     """
     names = ["mean_return", "volatility", "worst_drawdown"]
-    profiles = _materialise(symbol_profiles(bars).where(F.col("n_returns") >= 2).na.drop(subset=names))
+    symbols = bars.select("symbol").distinct()
+    profiles = _materialise(symbols.join(symbol_profiles(without_price_errors(bars)), "symbol", "left")
+                            .withColumn("_complete", _complete(names)))
+    usable = profiles.where("_complete")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True),
         KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed),
     ])
-    model = pipeline.fit(profiles)
-    return model.transform(profiles).select("symbol", F.col("cluster").cast("int"), *names)
+    model = pipeline.fit(usable)
+    clustered = model.transform(usable).select("symbol", F.col("cluster").cast("int"), *names)
+    return clustered.unionByName(profiles.where("not _complete").select("symbol", *names), allowMissingColumns=True)

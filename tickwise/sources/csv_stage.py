@@ -38,14 +38,14 @@ def read_staged_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     """Positional read of staged CSV files: (rows of files with the expected header, rejected files).
 
     Every line is read as text fields together with its file name; a file is
-    accepted when it holds the expected header line. Values that do not parse
+    accepted when it holds the expected header line and no further field in it. Values that do not parse
     become null and are caught by the row checks.
     """
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in CSV_COLUMNS])
+    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in (*CSV_COLUMNS, "_surplus")])
     raw = (spark.read.schema(text_schema).option("header", False).option("mode", "PERMISSIVE")
            .option("recursiveFileLookup", True).options(**KEEP_SPACES).csv(path)
            .withColumn("_file", F.input_file_name()))
-    is_header = F.lit(True)
+    is_header = F.col("_surplus").isNull()
     for c in CSV_COLUMNS:
         is_header = is_header & (F.coalesce(F.col(c), F.lit("")) == c)
     files = raw.select("_file", is_header.alias("_h")).groupBy("_file").agg(F.max("_h").alias("_ok"))
