@@ -28,11 +28,10 @@ def components(links: DataFrame) -> DataFrame:
     least node of its group.
 
     ``links`` has node columns a and b. In turn, every node ties its larger
-    neighbours, then its smaller ones, to the least node it knows, until
-    nothing changes. Every step is a join and an aggregation over all links.
+    neighbours, then its smaller ones, to the least node it knows, until every
+    node has one link, to a root. Every step is a join and an aggregation over all links.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct()
-    before = None
     while True:
         both = edges.union(edges.select("root", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("root"))
@@ -40,10 +39,15 @@ def components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = larger.join(least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         edges = stored(smaller.union(least).distinct(), "group_edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == before or now[0] == 0:
+        ends = edges.select("node", F.lit(1).alias("links"), F.lit(0).alias("is_root")).union(edges.select("root", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("is_root").alias("is_root")).where("links + is_root > 1").isEmpty():
             return edges
-        before = now
+
+
+def bucket_members(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (bucket, node and others) that share their bucket, with its size."""
+    sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket_sizes")
+    return stored(members.join(sizes, "bucket"), "bucket_members")
 
 
 def pairs_with(members: DataFrame, hubs: DataFrame, promising: Callable[[Column, Column], Column]) -> DataFrame:
@@ -65,15 +69,13 @@ def left_outside(members: DataFrame, roots: DataFrame) -> DataFrame:
 def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame], promising: Callable[[Column, Column], Column]) -> DataFrame:
     """Groups of nodes that a chain of alike pairs connects.
 
-    ``members`` has the columns bucket and node (whole numbers), each pair once,
-    and sketch, a small summary of the node. ``promising`` tells from two
+    ``members`` comes from :func:`bucket_members` and has the columns bucket and
+    node (whole numbers), each pair once, size, and sketch, a small summary of the node. ``promising`` tells from two
     sketches whether their nodes can be alike, so that hopeless pairs end in the
     join that finds them. ``alike`` keeps those rows of a table of pairs (a, b)
     that are alike. Returns node and root for every node with an alike one; root
     is the least node of the group.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "bucket"), "bucket_members")
     meets = members.groupBy("node").agg(F.sum("size").alias("meets"))
     members = stored(members.join(meets, "node"), "bucket_members")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("meets", "node", "sketch")).alias("hub")).select("bucket", "hub.node", "hub.sketch")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.groups import alike_groups
+from tickwise.llm.groups import alike_groups, bucket_members
 from tickwise.llm.store import read_documents, stored
 from tickwise.llm.words import SPACED_LOWER, Words, lists, mix, pieces, windows
 
@@ -165,9 +165,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(docs.mapInArrow(sign, f"doc_id {kind}, node long, bands array<long>, sketch array<long>"), "signatures")
-    members = signed.dropDuplicates(["node"]).select(F.explode("bands").alias("bucket"), "node", "sketch")
-    shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    candidates = members.join(shared, "bucket").select("node").distinct()
+    members = bucket_members(signed.dropDuplicates(["node"]).select(F.explode("bands").alias("bucket"), "node", "sketch"))
+    candidates = members.select("node").distinct()
     texts = docs.select("node", "text").join(stored(candidates, "candidates"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     sets = stored(texts.mapInArrow(pack_sets, "node long, shingles binary"), "shingle_sets")
 
