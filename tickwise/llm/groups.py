@@ -7,7 +7,8 @@ in all its buckets, which in a family of edited copies is the original. Items
 that this leaves outside their bucket's main group are compared with several
 members of that group and of the rest, new ones in each round, for as long as
 rounds find links among the bucket's items. Buckets of up to ``MORE_HUBS`` items
-are thereby compared in full, and no bucket is cut or skipped for its size.
+are thereby compared in full. Larger buckets that still hold several groups are
+then searched by the rare parts of their items, which finds every alike pair.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.rare_parts import SLACK
 from tickwise.llm.store import stored
 
 #: Members of a bucket's main group, and of the rest, that the rest is compared with in each round.
@@ -66,18 +68,35 @@ def left_outside(members: DataFrame, roots: DataFrame) -> DataFrame:
     return labelled.join(rest, "bucket")
 
 
-def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame], promising: Callable[[Column, Column], Column]) -> DataFrame:
+def pairs_by_parts(parts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of nodes in different groups that share a rare part and can reach the threshold.
+
+    What two sets have in common lies behind the first part that they share, so
+    the rest of either set from there on bounds it. Members of a part's largest
+    group are met by the others only.
+    """
+    groups = parts.groupBy("part", "root").agg(F.count("*").alias("n")).groupBy("part").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("groups"))
+    split = stored(parts.join(groups.where("groups > 1").select("part", "main"), "part"), "split_parts")
+    others = split.where("root != main").select("part", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "weight", "rest")])
+    enough = F.least("rest", "other_rest") >= (1 - SLACK) * threshold / (1 + threshold) * (F.col("weight") + F.col("other_weight"))
+    met = split.join(others, "part").where((F.col("root") != F.col("other_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("other_node"))) & enough)
+    return met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
+def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame], promising: Callable[[Column, Column], Column], rare: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """Groups of nodes that a chain of alike pairs connects.
 
     ``members`` comes from :func:`bucket_members` and has the columns bucket and
     node (whole numbers), each pair once, size, and sketch, a small summary of the node. ``promising`` tells from two
     sketches whether their nodes can be alike, so that hopeless pairs end in the
     join that finds them. ``alike`` keeps those rows of a table of pairs (a, b)
-    that are alike. Returns node and root for every node with an alike one; root
-    is the least node of the group.
+    that are alike, which takes a similarity of ``threshold``. ``rare`` gives the
+    rare parts of a table of nodes, see :func:`tickwise.llm.rare_parts.rare_parts`.
+    Returns node and root for every node with an alike one; root is the least node
+    of the group.
     """
     meets = members.groupBy("node").agg(F.sum("size").alias("meets"))
-    members = stored(members.join(meets, "node"), "bucket_members")
+    everyone = members = stored(members.join(meets, "node"), "bucket_members")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("meets", "node", "sketch")).alias("hub")).select("bucket", "hub.node", "hub.sketch")
     alone = F.col("node").alias("root")
     links = stored(alike(pairs_with(members.select("*", alone), hubs.select("*", alone), promising)), "links")
@@ -90,9 +109,18 @@ def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame], pr
         hubs = split.where(drawn * F.when(F.col("outside"), F.col("rest")).otherwise(F.col("size") - F.col("rest")) < MORE_HUBS)
         found = stored(alike(pairs_with(split.where("outside"), hubs, promising)), "links")
         if found.isEmpty():
-            return roots
+            break
         # Only buckets with newly linked items can still have more to find.
         linked = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         active = split.join(linked, "node", "left_semi").select("bucket").distinct()
         members = split.select("bucket", "node", "sketch", "size", "meets").join(active, "bucket", "left_semi")
         links = roots.toDF("a", "b").union(found)
+    large = left_outside(everyone, roots).where(F.greatest(F.col("rest"), F.col("size") - F.col("rest")) > MORE_HUBS)
+    nodes = stored(large.groupBy("node").agg(F.first("root").alias("root"), F.first("sketch").alias("sketch")), "unsearched")
+    if nodes.isEmpty():
+        return roots
+    pairs = pairs_by_parts(rare(nodes.select("node")).join(nodes.select("node", "root"), "node"), threshold)
+    of_a, of_b = (nodes.select(F.col("node").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
+    pairs = pairs.join(of_a, "a").join(of_b, "b").where(promising(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
+    found = stored(alike(pairs), "links")
+    return roots if found.isEmpty() else components(roots.toDF("a", "b").union(found))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.groups import alike_groups, bucket_members
+from tickwise.llm.rare_parts import rare_parts
 from tickwise.llm.store import read_documents, stored
 from tickwise.llm.words import SPACED_LOWER, Words, lists, mix, pieces, windows
 
@@ -120,6 +121,15 @@ def weighted_jaccard(a: pa.ChunkedArray, b: pa.ChunkedArray) -> float:
     return both / (v.sum(dtype=np.float64) + w.sum(dtype=np.float64) - both)
 
 
+def unpacked(batch: pa.RecordBatch, at_once: int = 1000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Packed shingle sets in runs: their nodes, and for each shingle its set, hash and weight."""
+    for k in range(0, len(batch), at_once):
+        part = batch.slice(k, at_once)
+        sets = [np.frombuffer(s, np.uint32).reshape(2, -1) for s in part.column("shingles").to_pylist()]
+        keys, weights = np.concatenate(sets, axis=1)
+        yield part.column("node").to_numpy(), np.repeat(np.arange(len(sets)), [s.shape[1] for s in sets]), keys.astype(np.uint64), weights.view(np.float32)
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np.asarray) -> DataFrame:
     """The class of near-copies that each document belongs to.
 
@@ -174,7 +184,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np
         of_a, of_b = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
         return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(compare, "a long, b long")
 
-    roots = alike_groups(members, alike, can_reach(threshold))
+    def rare(nodes: DataFrame) -> DataFrame:
+        return rare_parts(sets.join(nodes, "node", "left_semi"), unpacked, threshold)
+
+    roots = alike_groups(members, alike, can_reach(threshold), rare, threshold)
     grouped = signed.select("doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return grouped.join(least, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
