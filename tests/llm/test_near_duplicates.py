@@ -79,6 +79,13 @@ def test_one_of_each_class_stays(spark):
     assert keep_one_of_each_class(docs.limit(0)).count() == 0
 
 
+def test_every_class_keeps_a_document_without_ids_or_with_shared_ids(spark):
+    texts = [prose(k, 50, 4000) for k in range(5)]
+    docs = documents(spark, [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (8, texts[4])])
+    assert sorted((r.text, r.doc_id) for r in keep_one_of_each_class(docs).collect() if r.doc_id) == sorted([(texts[2], 7), (texts[3], 7), (texts[4], 8)])
+    assert sorted(r.text for r in keep_one_of_each_class(docs).collect()) == sorted(texts)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     roots = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))

@@ -130,17 +130,11 @@ def unpacked(batch: pa.RecordBatch, at_once: int = 1000) -> Iterator[tuple[np.nd
         yield part.column("node").to_numpy(), np.repeat(np.arange(len(sets)), [s.shape[1] for s in sets]), keys.astype(np.uint64), weights.view(np.float32)
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np.asarray) -> DataFrame:
-    """The class of near-copies that each document belongs to.
-
-    Documents are near-copies if the weighted Jaccard similarity of their
-    shingles is ``threshold`` or more; chains of near-copies make a class.
-    Words stand between white space, A-Z read as a-z. ``weight`` turns
-    occurrences in a document into weights. Equal texts are compared once.
+def rooted(docs: DataFrame, threshold: float = 0.8, weight: Weight = np.asarray) -> DataFrame:
+    """For every row of ``docs`` doc_id, node (a hash of its text) and root, the least node of its class.
 
-    ``docs`` has doc_id and text. Returns doc_id and class_id, the smallest
-    doc_id of the class, for every row. A text that is null or has no words is
-    like no other: its class_id is its own doc_id.
+    Both hashes are null for a text that is null or has no words. For the rest
+    see :func:`near_duplicates`.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
 
@@ -188,7 +182,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np
         return rare_parts(sets.join(nodes, "node", "left_semi"), unpacked, threshold)
 
     roots = alike_groups(members, alike, can_reach(threshold), rare, threshold)
-    grouped = signed.select("doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return signed.select("doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np.asarray) -> DataFrame:
+    """The class of near-copies that each document belongs to.
+
+    Documents are near-copies if the weighted Jaccard similarity of their
+    shingles is ``threshold`` or more; chains of near-copies make a class.
+    Words stand between white space, A-Z read as a-z. ``weight`` turns
+    occurrences in a document into weights. Equal texts are compared once.
+
+    ``docs`` has doc_id and text. Returns doc_id and class_id, the smallest
+    doc_id of the class, for every row. A text that is null or has no words is
+    like no other: its class_id is its own doc_id.
+    """
+    grouped = rooted(docs, threshold, weight)
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return grouped.join(least, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
@@ -201,10 +210,12 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """The documents without near-copies of others: of each class the one with the smallest id.
 
-    Repeated rows of that document count as copies too. Documents without words
-    all stay.
+    Null ids come last; of different texts with that id the one with the smallest
+    hash stays. Repeated rows of that document count as copies too. Documents
+    without words all stay.
     """
-    classes = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
+    first = rooted(docs).where("root is not null").groupBy("root").agg(F.min(place).alias("first")).select(F.col("first.doc_id").alias("first_id"), F.col("first.node").alias("first_node"))
     blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    first = docs.where(~blank).join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where(blank).unionByName(first)
+    chosen = docs.where(~blank).withColumn("first_node", F.xxhash64("text")).join(first, "first_node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return docs.where(blank).unionByName(chosen.dropDuplicates(["first_node"]).select(*docs.columns))
