@@ -51,5 +51,11 @@ def test_common_lines_go_and_depleted_documents_with_them(spark):
     assert all(got[i].text == t for i, t in copies)
 
 
+def test_menus_of_many_lines_go_whichever_lines_they_hold(spark):
+    menus = {h: "\n".join(f"menu {h} entry {k}" for k in range(20)) for h in range(3)}
+    docs = documents(spark, [(3 * k + h, f"{menus[h]}\n{prose(3 * k + h, 150, 4000)}") for h in menus for k in range(60)])
+    assert {r.text for r in apply_quality_rules(docs).collect()} == {prose(k, 150, 4000) for k in range(180)}
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(documents(spark, {1: "a"}).limit(0)).count() == 0

@@ -4,9 +4,8 @@ Besides rules on a document alone, lines are counted across documents: a line
 that very many documents of one host hold is page furniture, not content. Such
 lines are removed, and documents that mostly consist of them are rejected.
 
-Copies of a document must not make its own lines look like furniture. So for
-each line a document is counted by a companion, the line with the smallest hash
-among its other lines: all copies have the same one and count once.
+Copies of a document must not make its own lines look like furniture, so
+documents with the same text count once.
 """
 
 from __future__ import annotations
@@ -54,26 +53,23 @@ def measures(text: Column) -> dict[str, Column]:
 
 
 def line_rows(docs: DataFrame, host: str) -> DataFrame:
-    """A row for each line with words: row_key, line_no, host, line (a hash), companion, words."""
+    """A row for each line with words: row_key, line_no, copy (a hash of the whole text), host, line (a hash), words."""
     plain = F.btrim(F.regexp_replace(F.lower("text"), r"[\s\p{Punct}]+", " "))
-    lines = docs.select(row_key().alias("row_key"), F.col(host).alias("host"), F.posexplode(F.split("text", "\n")).alias("line_no", "text")).where(F.col("text").rlike(HAS_WORD))
-    lines = lines.select("row_key", "host", "line_no", F.xxhash64(plain).alias("line"), F.size(words_of(F.col("text"))).alias("words"))
-    lines = stored(lines, "lines")
-    least = lines.groupBy("row_key").agg(F.min("line").alias("least"))
-    second = lines.join(least, "row_key").where("line > least").groupBy("row_key", "least").agg(F.min("line").alias("second"))
-    return lines.join(least.join(second, ["row_key", "least"], "left"), "row_key").withColumn("companion", F.when(F.col("line") == F.col("least"), F.coalesce("second", F.lit(0))).otherwise(F.col("least")))
+    lines = docs.select(row_key().alias("row_key"), F.xxhash64("text").alias("copy"), F.col(host).alias("host"), F.posexplode(F.split("text", "\n")).alias("line_no", "text")).where(F.col("text").rlike(HAS_WORD))
+    lines = lines.select("row_key", "copy", "host", "line_no", F.xxhash64(plain).alias("line"), F.size(words_of(F.col("text"))).alias("words"))
+    return stored(lines, "lines")
 
 
 def common_lines(docs: DataFrame, host: str = "source", max_share: float = 0.02, min_documents: int = 10) -> DataFrame:
     """Whether each line is furniture of its host: row_key, line_no, words, common.
 
     A line is common if at least ``min_documents`` documents of a host, and more
-    than ``max_share`` of all its documents, hold it. Case, white space and
-    punctuation don't matter. A null host is a host of its own.
+    than ``max_share`` of all its documents, hold it; equal texts count once.
+    Case, white space and punctuation don't matter. A null host is a host of its own.
     """
     rows = line_rows(docs, host)
-    sizes = rows.groupBy("host", "row_key").count().groupBy("host").agg(F.count("*").alias("documents"))
-    holders = rows.groupBy("host", "line", "companion").count().groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_documents)
+    sizes = rows.groupBy("host", "copy").count().groupBy("host").agg(F.count("*").alias("documents"))
+    holders = rows.groupBy("host", "line", "copy").count().groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_documents)
     joined = holders.alias("h").join(sizes.alias("s"), F.expr("h.host <=> s.host"))
     common = stored(joined.where(F.col("holders") > max_share * F.col("documents")).select(F.col("h.host").alias("common_host"), F.col("line").alias("common_line")), "common_lines")
     return rows.join(common, F.expr("host <=> common_host and line = common_line"), "left").select("row_key", "line_no", "words", F.col("common_line").isNotNull().alias("common"))
