@@ -42,5 +42,13 @@ def test_terms_that_reveal_an_entity_are_marked(spark):
     assert all(len(got[k]) == 1 for k in [*range(10, 19), *range(40, 46)])
 
 
+def test_copies_count_once_and_short_names_reveal_too(spark):
+    rows = [(k, f"{prose(k, 9)} {name} w1 jo{n}@corp.example.com {prose(k, 20 + k)} q{chr(97 + k)}") for n, name in enumerate(["Kim", "王伟", "Zeborah"]) for k in range(10 * n, 10 * n + 4)]
+    rows = [(i, t.replace(" w1 jo", f" {chr(97 + i % 10) * 5} jo")) for i, t in rows]
+    rows += [(100 + k, rows[0][1]) for k in range(30)] + [(200 + k, rows[8][1]) for k in range(30)] + [(300, "“Kim”，王伟。zeborah")]
+    got = {r.doc_id: r.spans for r in find_personal_data(documents(spark, rows)).collect()}
+    assert [(s.kind, rows[-1][1][s.start:s.end]) for s in got[300]] == [("term", "Kim"), ("term", "王伟"), ("term", "zeborah")]
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, {1: "a"}).limit(0)).count() == 0

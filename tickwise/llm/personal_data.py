@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 Terms near them are then judged by the whole corpus: if most documents that hold
 a term hold it beside one and the same address or number, the term reveals whose
 it is, and every occurrence of it is marked to be generalised or removed too.
-Equal surroundings, as in copies of a document, count once.
+Equal texts count once. A term is a word of letters of any length.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,43 +68,69 @@ def find_base(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def texts_of(data: np.ndarray, offsets: np.ndarray) -> list[str]:
-    raw = data.tobytes()
-    return [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-
-
 def hash_of(text: str) -> int:
     raw = np.frombuffer(text.encode(), np.uint8)
     return int(Words(raw, np.array([0, len(raw)]), ALPHANUMERIC).hashes.sum(dtype=np.uint64).view(np.int64))
 
 
+def worded(texts: pa.Array) -> pa.Array:
+    """Texts with a space for each sign beyond ASCII that is no letter, mark or digit."""
+    return pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
+
+
 def surroundings(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """For each find the terms within ``reach`` words: entity, context, term."""
+    """For each find the terms nearby: entity, context, term, and documents, which is 1 once for an entity and term of a text.
+
+    They reach to the ``reach``-th term of four or more letters on either side,
+    as short words say little, and at most 20 times as many words.
+    """
     for batch in batches:
-        rows = {"entity": [], "context": [], "term": []}
-        for text in batch.column("text").to_pylist():
-            for start, _, end in find_base(text or ""):
-                # Longer stretches than this hold no words.
-                near = re.findall(r"[^\W\d_]{4,}", text[max(0, start - 40 * reach):start])[-reach:] + re.findall(r"[^\W\d_]{4,}", text[end:end + 40 * reach])[:reach]
-                terms = sorted({hash_of(t) for t in near})
-                rows["entity"] += [hash_of(text[start:end])] * len(terms)
-                rows["context"] += [hash(tuple(terms))] * len(terms)
-                rows["term"] += terms
+        rows = {"entity": [], "context": [], "term": [], "documents": []}
+        for low, high, data, offsets in pieces(worded(batch.column("text"))):
+            words = Words(data, offsets, ALPHANUMERIC)
+            letters, digits = (np.concatenate(([0], np.cumsum(x))) for x in ((data & 0xC0) != 0x80, (data >= 48) & (data <= 57)))
+            is_term = digits[words.ends] == digits[words.starts]
+            long = np.concatenate(([0], np.cumsum(is_term & (letters[words.ends] - letters[words.starts] >= 4))))
+            for row, text in enumerate(batch.column("text").slice(low, high - low).to_pylist()):
+                seen = set()
+                for start, _, end in find_base(text or ""):
+                    left, right = (offsets[row] + np.searchsorted(letters[offsets[row] + 1:offsets[row + 1] + 1], letters[offsets[row]] + k, side="right") for k in (start, end))
+                    a, b = np.searchsorted(words.ends, left, side="right"), np.searchsorted(words.starts, right)
+                    first = max(words.first[row], a - 20 * reach, np.searchsorted(long, long[a] - reach))
+                    last = min(words.first[row + 1], b + 20 * reach, np.searchsorted(long, long[b] + reach, side="right") - 1)
+                    near = np.concatenate((np.arange(first, a), np.arange(b, last)))
+                    terms = np.unique(words.hashes[near[is_term[near]]].view(np.int64)).tolist()
+                    entity = hash_of(text[start:end])
+                    rows["entity"] += [entity] * len(terms)
+                    rows["context"] += [hash(tuple(terms))] * len(terms)
+                    rows["term"] += terms
+                    rows["documents"] += [int((entity, t) not in seen) for t in terms]
+                    seen.update((entity, t) for t in terms)
         yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int64()) for k, v in rows.items()})
 
 
+def each_text_once(docs: DataFrame) -> DataFrame:
+    """The different texts of documents. Only texts that occur repeatedly are moved."""
+    texts = docs.where("text is not null").select("text", F.xxhash64("text").alias("copy"))
+    repeated = stored(texts.groupBy("copy").count().where("count > 1").select("copy"), "repeated_texts")
+    one = stored(texts.join(repeated, "copy", "left_semi").groupBy("copy").agg(F.first("text").alias("text")), "copied_texts")
+    return texts.join(repeated, "copy", "left_anti").select("text").union(one.select("text"))
+
+
 def revealing_terms(docs: DataFrame, share: float, least_contexts: int, reach: int) -> DataFrame:
-    """Hashes of terms of whose documents at least ``share`` hold the same entity nearby."""
-    seen = docs.select("text").mapInArrow(lambda b: surroundings(b, reach), "entity long, context long, term long").distinct()
-    beside = stored(seen.groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= least_contexts).groupBy("term").agg(F.max("contexts").alias("contexts")), "terms_beside")
+    """Hashes of terms of whose different texts at least ``share`` hold the same entity nearby."""
+    texts = each_text_once(docs)
+    seen = texts.mapInArrow(lambda b: surroundings(b, reach), "entity long, context long, term long, documents long").groupBy("entity", "term", "context").agg(F.sum("documents").alias("documents"))
+    beside = seen.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("documents").alias("beside")).where(F.col("contexts") >= least_contexts)
+    beside = stored(beside.groupBy("term").agg(F.max("beside").alias("beside")), "terms_beside")
     total = None
     for part in parts_of(beside):
-        counted = docs.select("text").mapInArrow(lambda b, part=part: count_terms(b, part), "term long, documents long")
+        counted = texts.mapInArrow(lambda b, part=part: count_terms(b, part), "term long, documents long")
         total = counted if total is None else total.union(counted)
     if total is None:
         return beside.select("term")
     total = total.groupBy("term").agg(F.sum("documents").alias("documents"))
-    return stored(beside.join(total, "term").where(F.col("contexts") >= share * F.col("documents")).select("term"), "revealing_terms")
+    return stored(beside.join(total, "term").where(F.col("beside") >= share * F.col("documents")).select("term"), "revealing_terms")
 
 
 def parts_of(terms: DataFrame) -> Iterator[np.ndarray]:
@@ -121,7 +148,7 @@ def among(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
 def count_terms(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
     """In how many texts each term occurs."""
     for batch in batches:
-        for _, _, data, offsets in pieces(batch.column("text")):
+        for _, _, data, offsets in pieces(worded(batch.column("text"))):
             words = Words(data, offsets, ALPHANUMERIC)
             at = among(words.hashes, terms)
             pairs = np.unique(np.stack((words.texts()[at], words.hashes[at].view(np.int64))), axis=1)
@@ -131,8 +158,8 @@ def count_terms(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterato
 
 def mark(batches: Iterator[pa.RecordBatch], parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for low, high, data, offsets in pieces(batch.column("text")):
-            texts = texts_of(data, offsets)
+        for low, high, data, offsets in pieces(worded(batch.column("text"))):
+            texts = [t or "" for t in batch.column("text").slice(low, high - low).to_pylist()]
             spans = [find_base(t) for t in texts]
             words = Words(data, offsets, ALPHANUMERIC) if parts else None
             for at in sorted({int(k) for part in parts for k in among(words.hashes, part)}):
@@ -147,9 +174,9 @@ def mark(batches: Iterator[pa.RecordBatch], parts: list[np.ndarray]) -> Iterator
 def find_personal_data(docs: DataFrame, share: float = 0.5, least_contexts: int = 3, reach: int = 5) -> DataFrame:
     """The spans of personal data, and of terms that reveal it, in every document.
 
-    A term is revealing if it stands within ``reach`` words of one address or
-    number in at least ``least_contexts`` different surroundings, which make up
-    at least ``share`` of all documents that hold the term. Returns doc_id and
+    A term is revealing if it stands near one address or number, see
+    :func:`surroundings`, in at least ``least_contexts`` different surroundings
+    and in at least ``share`` of all different texts that hold the term. Returns doc_id and
     spans (kind, start and end in characters, end exclusive) for every row, by
     start. A null or empty text has no spans.
     """
