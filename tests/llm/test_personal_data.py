@@ -50,5 +50,12 @@ def test_copies_count_once_and_short_names_reveal_too(spark):
     assert [(s.kind, rows[-1][1][s.start:s.end]) for s in got[300]] == [("term", "Kim"), ("term", "王伟"), ("term", "zeborah")]
 
 
+def test_clean_text_holds_no_personal_data(spark):
+    rows = [(k, f"{prose(k, 9)} Kim {chr(97 + k) * 5} jo@corp.example.com {prose(k, 9)}") for k in range(4)]
+    rows += [(10, "é Kim: +49 30 1.1.1.1 555, or 1.2.3.4"), (11, None), (12, ""), (13, "none here")]
+    got = {r.doc_id: r.clean_text for r in find_personal_data(documents(spark, rows)).collect()}
+    assert got == {k: t and t.replace("Kim", "[TERM]").replace("jo@corp.example.com", "[EMAIL]").replace("+49 30 1.1.1.1 555", "[PHONE]").replace("1.2.3.4", "[IP]") for k, t in rows}
+
+
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, {1: "a"}).limit(0)).count() == 0

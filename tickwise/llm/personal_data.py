@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 Terms near them are then judged by the whole corpus: if most documents that hold
 a term hold it beside one and the same address or number, the term reveals whose
-it is, and every occurrence of it is marked to be generalised or removed too.
+it is. Every occurrence of all these is replaced by the name of its kind.
 Equal texts count once. A term is a word of letters of any length.
 """
 
@@ -156,6 +156,16 @@ def count_terms(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterato
             yield pa.RecordBatch.from_pydict({"term": found, "documents": documents.astype(np.int64)})
 
 
+def generalised(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """A text with its spans, in order, replaced by their kinds; spans that overlap are replaced as one."""
+    parts, last = [], 0
+    for start, kind, end in spans:
+        if start >= last:
+            parts += [text[last:start], f"[{KINDS[kind].upper()}]"]
+        last = max(last, end)
+    return "".join([*parts, text[last:]])
+
+
 def mark(batches: Iterator[pa.RecordBatch], parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high, data, offsets in pieces(worded(batch.column("text"))):
@@ -167,29 +177,31 @@ def mark(batches: Iterator[pa.RecordBatch], parts: list[np.ndarray]) -> Iterator
                 start, end = (len(data[offsets[row]:x[at]].tobytes().decode()) for x in (words.starts, words.ends))
                 if not any(a < end and start < b for a, kind, b in spans[row] if kind < 4):
                     spans[row].append((start, 4, end))
+            clean = [None if t is None else generalised(t, sorted(own)) for t, own in zip(batch.column("text").slice(low, high - low).to_pylist(), spans, strict=True)]
             made = [[{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in sorted(own)] for own in spans]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low), pa.array(made, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))], names=["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(low, high - low), pa.array(made, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))), pa.array(clean, pa.string())], names=["doc_id", "spans", "clean_text"])
 
 
 def find_personal_data(docs: DataFrame, share: float = 0.5, least_contexts: int = 3, reach: int = 5) -> DataFrame:
-    """The spans of personal data, and of terms that reveal it, in every document.
+    """The spans of personal data, and of terms that reveal it, in every document, and its text without them.
 
     A term is revealing if it stands near one address or number, see
     :func:`surroundings`, in at least ``least_contexts`` different surroundings
-    and in at least ``share`` of all different texts that hold the term. Returns doc_id and
-    spans (kind, start and end in characters, end exclusive) for every row, by
-    start. A null or empty text has no spans.
+    and in at least ``share`` of all different texts that hold the term. Returns doc_id,
+    spans (kind, start and end in characters, end exclusive, by start) and
+    clean_text, where each span is generalised to its kind, for every row. A null
+    or empty text has no spans and stays as it is.
     """
     terms = revealing_terms(docs, share, least_contexts, reach)
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = list(parts_of(terms))
-    return docs.select("doc_id", "text").mapInArrow(lambda b: mark(b, parts), f"doc_id {kind}, spans {SPANS}")
+    return docs.select("doc_id", "text").mapInArrow(lambda b: mark(b, parts), f"doc_id {kind}, spans {SPANS}, clean_text string")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counts of personal data in every document, a digest of the spans found by pattern, and all spans."""
+    """Counts of personal data in every document, a digest of the spans found by pattern, all spans, and the text without them."""
     found = find_personal_data(read_documents(spark, sf_dir))
     base = F.filter("spans", lambda s: s["kind"] != "term")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"), "clean_text")
