@@ -6,10 +6,15 @@ support, growing phrases word by word from shorter ones that reach it. What any
 shard reports is then counted exactly over the whole corpus. With as many shards
 as ``min_count`` or more, the lowered support is one, so the shards have already
 reported every count and the second search falls away.
+
+While they are counted, phrases travel as 64-bit hashes packed by hash range;
+afterwards one shard that holds a frequent phrase spells it out. Two of N
+different phrases share a hash with a chance of about N * N / 2^65.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -19,95 +24,123 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.blocks import BLOCK_BYTES, in_blocks
+from tickwise.llm.blocks import ASKED, BLOCK_BYTES, Told, ask, in_blocks, pack, pack_keys, unpack, unpack_keys, with_answers
 from tickwise.llm.store import read_documents, stored
-from tickwise.llm.words import Alphabet, Words, pieces
+from tickwise.llm.words import Alphabet, Words, mix, pieces, text_bytes, windows
 
 #: These end a piece of text; phrases don't reach across them.
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 WORDS = Alphabet(b"\x20\x09" + BREAKS, lower=True)
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
+TOTALS = "block long, keys binary, values binary"
 PHRASES = "lang string, phrase string, size int, n long"
 #: Phrases are ranked in this many parts before the best of all parts are.
 RANKED_PARTS = 64
 
 
-def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each word's number, the piece of text it stands in, and the words that the numbers mean."""
-    hashes, places, spelled, known = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], np.zeros(0, np.uint64)
-    last = 0
-    for _, _, data, offsets in pieces(texts):
-        words = Words(data, offsets, WORDS)
-        breaks = IS_BREAK[data].astype(np.int64)
-        breaks[offsets[(offsets > 0) & (offsets < len(data))]] += 1
-        piece = np.cumsum(breaks)[words.starts] + last + 1
-        last = int(piece[-1]) if len(piece) else last
-        different, first = np.unique(words.hashes, return_index=True)
-        new = ~np.isin(different, known)
-        spelled += [(h, data[a:b].tobytes()) for h, a, b in zip(different[new], words.starts[first[new]], words.ends[first[new]], strict=True)]
-        known = np.union1d(known, different)
-        hashes.append(words.hashes)
-        places.append(piece)
-    text = pa.array([w.lower() for _, w in sorted(spelled)], pa.binary()).cast(pa.string())
-    return np.searchsorted(known, np.concatenate(hashes)), np.concatenate(places), text
-
-
-def mine(texts: pa.Array, support: int, longest: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """All phrases of 1 to ``longest`` words that occur ``support`` times: size, phrases and counts.
-
-    The number of words comes first, as an empty phrase of size 0.
-    """
-    words, piece, text = numbered_words(texts)
-    yield 0, pa.array([""]), np.array([len(words)])
-    number, alive = words, np.ones(len(words), bool)
-    for size in range(1, longest + 1):
-        if size > 1:
-            alive[:-1] &= alive[1:]
-            alive[1 - size:] = False
-            alive[:1 - size] &= piece[:1 - size] == piece[size - 1:]
-        at = np.flatnonzero(alive)
-        if not len(at):
-            return
-        key = number[at] if size == 1 else number[at] * len(text) + words[at + size - 1]
-        _, first, inverse, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        number = np.zeros(len(words), np.int64)
-        number[at] = inverse
-        often = counts >= support
-        alive[at] = often[inverse]
-        first = at[first[often]]
-        yield size, pc.binary_join_element_wise(*[text.take(pa.array(words[first + k])) for k in range(size)], " "), counts[often]
-
-
-def reported(docs: DataFrame, support: int, longest: int, block_bytes: int) -> DataFrame:
-    """What every shard reports at its support; its number of words comes as a phrase of size 0."""
-    blocks, _ = in_blocks(docs, block_bytes)
-
-    def rows(lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.Table:
-        return pa.table([pa.repeat(lang, len(counts)), phrases, pa.array(np.full(len(counts), size), pa.int32()), pa.array(counts, pa.int64())], ["lang", "phrase", "size", "n"])
-
-    def work(table: pa.Table) -> pa.Table:
-        langs, parts = table["lang"].combine_chunks(), []
+class Shard:
+    """The words of the texts of one language in a shard, and the keys of their phrases."""
+
+    def __init__(self, lang: str, texts: pa.Array):
+        self.lang = lang
+        self.salt = np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()))
+        self.data, at = text_bytes(texts)
+        columns = [[np.zeros(0, np.uint64)], *([np.zeros(0, np.int64)] for _ in range(3))]
+        last = 0
+        for first, _, data, offsets in pieces(texts):
+            words = Words(data, offsets, WORDS)
+            breaks = IS_BREAK[data].astype(np.int64)
+            np.add.at(breaks, offsets[(offsets > 0) & (offsets < len(data))], 1)
+            piece = np.cumsum(breaks)[words.starts] + last + 1
+            last = int(piece[-1]) if len(piece) else last
+            for column, values in zip(columns, (words.hashes, piece, words.starts + at[first], words.ends + at[first]), strict=True):
+                column.append(values)
+        self.hashes, self.piece, self.starts, self.ends = map(np.concatenate, columns)
+
+    def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where phrases of ``size`` words start, and their keys."""
+        n = len(self.hashes) - size + 1
+        at = np.flatnonzero(self.piece[:max(n, 0)] == self.piece[size - 1:])
+        return at, mix(windows(self.hashes, size)[at] ^ self.salt + np.uint64(size))
+
+    def spell(self, at: int, size: int) -> str:
+        return b" ".join(self.data[a:b].tobytes().lower() for a, b in zip(self.starts[at:at + size], self.ends[at:at + size], strict=True)).decode()
+
+    def mine(self, support: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys and counts of all phrases of 1 to ``longest`` words that occur ``support`` times."""
+        alive = np.ones(len(self.hashes), bool)
+        for size in range(1, longest + 1):
+            at, keys = self.phrases(size)
+            if support == 1:
+                yield np.unique(keys, return_counts=True)
+                continue
+            grown = alive[at] & alive[at + (size > 1)]
+            at, (different, inverse, counts) = at[grown], np.unique(keys[grown], return_inverse=True, return_counts=True)
+            often = counts >= support
+            alive = np.zeros(len(self.hashes), bool)
+            alive[at] = often[inverse]
+            yield different[often], counts[often]
+
+
+def shards_of(table: pa.Table) -> Iterator[Shard]:
+    """The texts of a block, language by language."""
+    if len(table):
+        langs, texts = table["lang"].combine_chunks(), table["text"].combine_chunks()
         for lang in pc.unique(langs).to_pylist():
-            texts = table["text"].combine_chunks().filter(pc.equal(langs, lang))
-            parts += [rows(lang, *found) for found in mine(texts, support, longest)]
-        return pa.concat_tables(parts)
-
-    return blocks.groupBy("block").applyInArrow(work, PHRASES)
+            yield Shard(lang, texts.filter(pc.equal(langs, lang)))
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 10, longest: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exact counts of all phrases of 1 to ``longest`` words that occur ``min_count`` times in their language.
 
-    Returns lang, phrase (words joined by one space), size in words and n. An
-    empty phrase of size 0 counts all words of the language.
+    Returns lang, phrase (words joined by one space), size in words and n. Rows
+    with an empty phrase of size 0 count the words of the language, shard by shard.
     """
     docs = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    support = math.ceil(min_count / in_blocks(docs, block_bytes)[1])
-    found = reported(docs, support, longest, block_bytes)
+    blocks, n = in_blocks(docs, block_bytes)
+    support = math.ceil(min_count / n)
+
+    def report(table: pa.Table, least: int, told: Told | None = None) -> pa.Table:
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64)), *(x for shard in shards_of(table) for x in shard.mine(least, longest))]
+        keys, counts = map(np.concatenate, zip(*found, strict=True))
+        if told is not None:
+            wanted = np.isin(keys, told.keys)
+            keys, counts = keys[wanted], counts[wanted]
+        order = np.argsort(keys)
+        return ask(table["block"][0].as_py() if len(table) else 0, keys[order], counts[order], n)
+
+    def total(table: pa.Table) -> pa.Table:
+        """Sum up the counts of a range of keys; the first block that holds a frequent one is told."""
+        packed = [unpack_keys(x) for x in table["keys"].to_pylist()]
+        keys = np.concatenate(packed)
+        counts = np.concatenate([unpack(x, np.int64) for x in table["values"].to_pylist()])
+        holder = np.repeat(np.arange(len(packed)), [len(x) for x in packed])
+        order = np.argsort(keys, kind="stable")
+        ranked = keys[order]
+        starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
+        sums = np.add.reduceat(counts[order], starts) if len(starts) else starts
+        often = sums >= min_count
+        keys, sums, holder = ranked[starts][often], sums[often], holder[order][starts][often]
+        told = [(b, pack_keys(keys[holder == k]), pack(sums[holder == k])) for k, b in enumerate(table["block"].to_pylist()) if (holder == k).any()]
+        return pa.table([pa.array([row[c] for row in told], kind) for c, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))], ["block", "keys", "values"])
+
+    def spell(table: pa.Table, told: Told) -> pa.Table:
+        rows = []
+        for shard in shards_of(table):
+            rows.append((shard.lang, "", 0, len(shard.hashes)))
+            for size in range(1, longest + 1):
+                at, keys = shard.phrases(size)
+                here = np.flatnonzero(np.isin(keys, told.keys))
+                different, first = np.unique(keys[here], return_index=True)
+                sums = told.values[np.searchsorted(told.keys, different)]
+                rows += [(shard.lang, shard.spell(k, size), size, c) for k, c in zip(at[here[first]].tolist(), sums.tolist(), strict=True)]
+        return pa.table([pa.array([row[c] for row in rows], kind) for c, kind in enumerate((pa.string(), pa.string(), pa.int32(), pa.int64()))], ["lang", "phrase", "size", "n"])
+
+    found = blocks.groupBy("block").applyInArrow(lambda table: report(table, support), ASKED)
     if support > 1:
-        candidates = stored(found.select("lang", "phrase").distinct(), "locally_frequent_phrases")
-        found = reported(docs, 1, longest, block_bytes).join(candidates, ["lang", "phrase"], "left_semi")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
+        candidates = found.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("block"), "keys", "values")
+        found = with_answers(blocks, stored(candidates, "locally_frequent_phrases"), lambda table, told: report(table, 1, told), ASKED)
+    return with_answers(blocks, stored(found.groupBy("shard").applyInArrow(total, TOTALS), "frequent_phrases"), spell, PHRASES)
 
 
 def weakest_cuts(counts: DataFrame) -> DataFrame:
@@ -156,7 +189,7 @@ def collocations(docs: DataFrame, min_count: int = 10, longest: int = 3, best: i
     in_part = F.row_number().over(Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))).orderBy(*order))
     shortlist = kept.withColumn("place", in_part).where(F.col("place") <= best)
     ranked = shortlist.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= best)
-    totals = counts.where("size = 0").select("lang", F.col("n").alias("n"))
+    totals = counts.where("size = 0").groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
