@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickwise.functions import ratio, trading_days_between
-from tickwise.operators.indicators import series
+from tickwise.operators.indicators import later_bars, series
 from tickwise.operators.market import utc_date
 
 
@@ -161,8 +161,8 @@ def corporate_actions(bars: DataFrame) -> DataFrame:
             .select("symbol", "date", "split_coefficient", "dividend_amount"))
 
 
-def adjusted_close_check(bars: DataFrame) -> DataFrame:
-    """Recompute the adjusted close from raw closes, dividends and splits and compare.
+def own_adjusted_close(bars: DataFrame, name: str) -> DataFrame:
+    """Add the adjusted close, recomputed from raw closes, dividends and splits, as column ``name``.
 
     Each bar e has factor (1 - dividend_e / previous close) / split_e; the
     adjusted close of bar t is its close times the product of the factors of
@@ -175,45 +175,52 @@ def adjusted_close_check(bars: DataFrame) -> DataFrame:
     dividend = F.coalesce("dividend_amount", F.lit(0.0))
     dividend_part = F.when(prev_close.isNull() | (prev_close <= 0), F.lit(1.0)).otherwise(
         1 - dividend / prev_close)
-    with_factor = bars.select("symbol", "date", "close", "adj_close",
-                              ratio(dividend_part, split).alias("_f"))
-    later = (Window.partitionBy("symbol").orderBy(F.col("date").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
+    with_factor = bars.withColumn("_f", ratio(dividend_part, split))
+    later = later_bars()
     product_later = F.coalesce(F.product("_f").over(later), F.lit(1.0))
     null_factor_later = F.coalesce(F.max(F.col("_f").isNull().cast("int")).over(later), F.lit(0)) > 0
-    own = F.when(~null_factor_later, F.col("close") * product_later)
-    checked = with_factor.select("symbol", "date", "adj_close", own.alias("own_adj_close"))
+    return with_factor.withColumn(name, F.when(~null_factor_later, F.col("close") * product_later)).drop("_f")
+
+
+def adjusted_close_check(bars: DataFrame) -> DataFrame:
+    """The vendor's adjusted close beside our own, and their relative difference."""
+    used = bars.select("symbol", "date", "close", "adj_close", "split_coefficient", "dividend_amount")
+    checked = own_adjusted_close(used, "own_adj_close").select("symbol", "date", "adj_close", "own_adj_close")
     return checked.withColumn("rel_diff", ratio("adj_close", "own_adj_close") - 1)
 
 
-def late_landings(load_manifest: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def late_landings(load_manifest: DataFrame) -> DataFrame:
     """Downloads that landed after a newer download of the same symbol had landed.
 
     Download D is overtaken by E when E was fetched later but landed earlier.
-    That condition implies the spans [min(fetch, land), max(fetch, land)] of
-    D and E overlap, so candidates are found by an equi-join on (symbol, time
-    bucket) over the buckets each span covers, and each pair is counted only in
-    the first bucket both spans share. The work per download grows with how
-    long it took to land, not with how many downloads its symbol has.
+    Two running extremes single out the downloads that take part in any
+    overtaking. Those are numbered by fetch time, and counted as a merge sort
+    would: on each level, neighbouring runs of equal length are merged in landing
+    order, and a download of the earlier run counts those of the later run that
+    come before it. Each pair meets on exactly one level, so a symbol with n such
+    downloads costs n log n steps, however closely it is polled.
     """
-    micros = bucket_seconds * 1_000_000
     rows = (load_manifest
             .where(F.col("fetched_at").isNotNull() & F.col("landed_at").isNotNull()
                    & F.col("symbol").isNotNull())
             .select("load_id", "symbol", "fetched_at", "landed_at",
                     F.unix_micros("fetched_at").alias("_f"), F.unix_micros("landed_at").alias("_l")))
-    lo = F.floor(F.least("_f", "_l") / micros).cast("long")
-    hi = F.floor(F.greatest("_f", "_l") / micros).cast("long")
-    spans = rows.select("*", lo.alias("_b0"),
-                        F.explode(F.sequence(lo, hi)).alias("_bucket"))
-    d = spans.select(*[F.col(c).alias(f"d{c}") if c.startswith("_") else F.col(c)
-                       for c in spans.columns])
-    e = spans.select("symbol", "_bucket", F.col("load_id").alias("e_id"),
-                     F.col("_f").alias("e_f"), F.col("_l").alias("e_l"), F.col("_b0").alias("e_b0"))
-    pairs = d.join(e, (d["symbol"] == e["symbol"]) & (d["d_bucket"] == e["_bucket"]), "inner")
-    overtaken = pairs.where(
-        (F.col("e_f") > F.col("d_f")) & (F.col("e_l") < F.col("d_l"))
-        & (F.col("d_bucket") == F.greatest("d_b0", "e_b0")))
-    return (overtaken.groupBy("load_id", d["symbol"], "fetched_at", "landed_at")
-            .agg(F.count(F.lit(1)).alias("n_overtaken"))
-            .select("load_id", "symbol", "fetched_at", "landed_at", "n_overtaken"))
+    of_symbol = Window.partitionBy("symbol")
+    fetched_before = of_symbol.orderBy("_f").rangeBetween(Window.unboundedPreceding, -1)
+    fetched_after = of_symbol.orderBy(-F.col("_f")).rangeBetween(Window.unboundedPreceding, -1)
+    involved = (rows.withColumn("_latest", F.max("_l").over(fetched_before))
+                .withColumn("_earliest", F.min("_l").over(fetched_after))
+                .where((F.col("_latest") > F.col("_l")) | (F.col("_earliest") < F.col("_l"))))
+    numbered = (involved.withColumn("_place", F.rank().over(of_symbol.orderBy("_f")) - 1)
+                .withColumn("_levels", F.length(F.bin(F.max("_place").over(of_symbol)))))
+    levels = numbered.select("load_id", "symbol", "fetched_at", "landed_at", "_l", "_place",
+                             F.explode(F.sequence(F.lit(0), F.col("_levels") - 1)).alias("_level"))
+    run = F.call_function("shiftright", F.col("_place"), F.col("_level"))
+    merged = (levels.withColumn("_later", run.bitwiseAND(1))
+              .withColumn("_pair", F.call_function("shiftright", run, F.lit(1))))
+    landed_before = (Window.partitionBy("symbol", "_level", "_pair").orderBy("_l")
+                     .rangeBetween(Window.unboundedPreceding, -1))
+    counted = merged.withColumn("_n", F.when(F.col("_later") == 0, F.sum("_later").over(landed_before)))
+    return (counted.groupBy("load_id", "symbol", "fetched_at", "landed_at")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_overtaken"))
+            .where(F.col("n_overtaken") > 0))

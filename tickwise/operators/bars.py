@@ -144,19 +144,22 @@ def validate_bars(feed_bars: DataFrame, load_manifest: DataFrame) -> DataFrame:
 def replace_symbol_history(feed_bars: DataFrame, load_manifest: DataFrame) -> DataFrame:
     """Each symbol's rows from its latest complete full download only.
 
-    A download qualifies when the log lists it as ``full`` with status ``ok``.
-    Per symbol the newest qualifying download (fetched_at, then load_id) is
-    chosen by a small aggregation over the log, then its rows are merged like
-    current bars: repeats once, conflicting dates left out.
+    A download qualifies when the log lists it as ``full`` with status ``ok`` and
+    at least one dated row of it is staged; its fetch time is that of its staged
+    rows, since the log may lack it. Per symbol the newest qualifying download
+    (fetched_at, then load_id) is chosen, then its rows are merged like current
+    bars: repeats once, conflicting dates left out. Columns: the stored columns,
+    load_id and fetched_at.
     """
-    qualifying = load_manifest.where((F.col("output_size") == "full") & (F.col("status") == "ok"))
-    chosen = (qualifying.groupBy("symbol")
+    qualifying = (load_manifest.where((F.col("output_size") == "full") & (F.col("status") == "ok"))
+                  .select("load_id", F.col("symbol").alias("_chosen_symbol")))
+    staged = (feed_bars.where(F.col("date").isNotNull())
+              .groupBy("load_id").agg(F.max("fetched_at").alias("fetched_at")))
+    chosen = (staged.join(qualifying, "load_id").groupBy("_chosen_symbol")
               .agg(F.max(F.struct("fetched_at", "load_id")).alias("pick"))
-              .select(F.col("pick.load_id").alias("load_id"), F.col("symbol").alias("_chosen_symbol")))
-    rows = feed_bars.join(chosen, "load_id", "left_semi")
-    rows = resolve_symbols(rows, load_manifest)
-    merged = merge_downloads(rows)
-    return merged.select(*BAR_COLUMNS, "load_id")
+              .select(F.col("pick.load_id").alias("load_id")))
+    rows = resolve_symbols(feed_bars.join(chosen, "load_id", "left_semi"), load_manifest)
+    return merge_downloads(rows).select(*BAR_COLUMNS, "load_id", "fetched_at")
 
 
 def delete_symbols(bars: DataFrame, tracked_symbols: DataFrame) -> DataFrame:

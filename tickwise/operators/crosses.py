@@ -40,6 +40,22 @@ def cross_events(analytics: DataFrame, fast: str = "sma_50", slow: str = "sma_20
     return events.select("date", "symbol", "event", *keep)
 
 
+def confirmed_crosses(analytics: DataFrame, rows: int = 5) -> DataFrame:
+    """Crosses that no other cross of the symbol follows within ``rows`` bars, with the date that confirms them.
+
+    A cross with fewer later bars is not confirmed yet. An unconfirmed cross
+    still ends the regime before it, so two neighbouring rows of a symbol may
+    be of the same kind.
+    """
+    flagged = _flagged(analytics, "sma_50", "sma_200").withColumn(
+        "event", label_change(F.col("_flag"), F.col("_prior")))
+    following = F.count("event").over(series().rowsBetween(0, rows))
+    judged = flagged.select("date", "symbol", "event", following.alias("_crosses"),
+                            F.lead("date", rows).over(series()).alias("confirmed_date"))
+    return (judged.where(F.col("event").isNotNull() & (F.col("_crosses") == 1) & F.col("confirmed_date").isNotNull())
+            .select("date", "symbol", "event", "confirmed_date"))
+
+
 def _flagged(analytics: DataFrame, fast: str, slow: str) -> DataFrame:
     """Rows with their regime flag and the flag of the symbol's previous row."""
     flagged = analytics.select("date", "symbol", regime_flag(fast, slow).alias("_flag"))

@@ -19,11 +19,18 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 from tickwise.functions import ratio
 from tickwise.schemas import ANALYTICS_COLUMNS, FRAMES, OFFSETS
 
+
 def series() -> Window:
     """Each symbol's bars in date order."""
     return Window.partitionBy("symbol").orderBy("date")
 
 
+def later_bars() -> Window:
+    """The rows after the current one, the last row of the series first."""
+    return (Window.partitionBy("symbol").orderBy(F.col("date").desc())
+            .rowsBetween(Window.unboundedPreceding, -1))
+
+
 def bar_index() -> Column:
     """1-based position of the bar within its symbol."""
     return F.row_number().over(series())

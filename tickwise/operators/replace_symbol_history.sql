@@ -1,7 +1,9 @@
 -- Rows of each symbol's newest complete full download, merged like bars.
-WITH ranked AS (
-    SELECT load_id, row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC NULLS LAST, load_id DESC) AS rk
-    FROM load_manifest WHERE output_size = 'full' AND status = 'ok'
+WITH staged AS (
+    SELECT load_id, max(fetched_at) AS fetched_at FROM feed_bars WHERE date IS NOT NULL GROUP BY load_id
+), ranked AS (
+    SELECT load_id, row_number() OVER (PARTITION BY m.symbol ORDER BY s.fetched_at DESC, load_id DESC) AS rk
+    FROM load_manifest m JOIN staged s USING (load_id) WHERE output_size = 'full' AND status = 'ok'
 ), chosen AS (
     SELECT load_id FROM ranked WHERE rk = 1
 ), rows AS (

@@ -14,6 +14,7 @@ from tickwise.operators import crosses as C
 from tickwise.operators import indicators as I
 from tickwise.operators import reports as R
 from tickwise.operators import study as S
+from tickwise.schemas import BAR_COLUMNS
 from tickwise.sources.tables import Tables
 
 # The benchmark ticker the downloader polls constantly; the per-symbol views
@@ -162,6 +163,54 @@ def validate_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(path)
 
 
+# Repaired bars and what builds on them.
+
+def repaired_of(t: Tables) -> DataFrame:
+    """The repaired bars, written once for jobs that read them several times."""
+    from tickwise.operators.repairs import repaired_bars as repair
+    from tickwise.session import work_dir
+    repaired = repair(t.feed_bars, t.load_manifest)
+    path = work_dir(t.spark, "repaired-bars")
+    repaired.write.parquet(path)
+    return t.spark.read.schema(repaired.schema).parquet(path)
+
+
+def repaired_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import repairs
+    t = Tables(spark, base_dir)
+    return repairs.repaired_bars(t.feed_bars, t.load_manifest)
+
+
+def bar_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import repairs
+    t = Tables(spark, base_dir)
+    return repairs.bar_versions(t.feed_bars, t.load_manifest)
+
+
+def split_adjusted_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import periods
+    return periods.split_adjusted_volume(bars_of(Tables(spark, base_dir)))
+
+
+def period_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import periods
+    return periods.period_bars(repaired_bars(spark, base_dir))
+
+
+def symbol_risk_report(spark: SparkSession, base_dir: str, market: str = DEFAULT_SYMBOL) -> DataFrame:
+    from tickwise.operators import risk
+    return risk.symbol_risk_report(repaired_of(Tables(spark, base_dir)), market)
+
+
+def cross_excess_returns(spark: SparkSession, base_dir: str, market: str = DEFAULT_SYMBOL) -> DataFrame:
+    from tickwise.operators import risk
+    return risk.cross_excess_returns(repaired_of(Tables(spark, base_dir)), market)
+
+
+def confirmed_crosses(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
+    return C.confirmed_crosses(analytics_of(Tables(spark, base_dir)), rows)
+
+
 # Market-wide views.
 
 def market_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -332,11 +381,9 @@ def _fresh_store(spark: SparkSession, purpose: str):
 def replace_symbol_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace each symbol's stored history with its latest complete full download."""
     t = Tables(spark, base_dir)
-    chosen = B.replace_symbol_history(t.feed_bars, t.load_manifest)
-    fetched = t.load_manifest.select("load_id", "fetched_at")
     store = _fresh_store(spark, "replace")
-    store.replace_symbols(chosen.join(fetched, "load_id", "left"))
-    return store.bars().select(*chosen.columns)
+    store.replace_symbols(B.replace_symbol_history(t.feed_bars, t.load_manifest))
+    return store.bars().select(*BAR_COLUMNS, "load_id")
 
 
 def delete_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
