@@ -42,13 +42,13 @@ def symbol_risk_report(bars: DataFrame, market: str) -> DataFrame:
     steps = priced.select("symbol", "date", "adj_close", change("adj_close").alias("ret"), change("market_price").alias("mkt"),
                           F.max("adj_close").over(series()).alias("_high"))
     falls = steps.withColumn("_left", price / F.col("_high")).withColumn("_least", F.min("_left").over(whole))
-    falls = falls.where(F.col("_least").isNotNull()).withColumn(
+    falls = falls.withColumn(
         "_trough", F.min(F.when((F.col("_left") <= F.col("_least") * (1 + EQUAL_WITHIN))
                                 & (F.col("_least") < 1 - EQUAL_WITHIN), F.col("date"))).over(whole))
     falls = falls.withColumn("_peak", F.max(F.when(F.col("date") == F.col("_trough"), F.col("_high"))).over(whole))
     both = F.col("ret").isNotNull() & F.col("mkt").isNotNull()
     enough = F.count_if(both) >= 2
-    report = falls.groupBy("symbol").agg(
+    return falls.groupBy("symbol").agg(
         F.count("ret").alias("n_returns"),
         F.stddev_samp("ret").alias("volatility"),
         F.when(enough, nan_to_null(F.regr_slope("ret", "mkt"))).alias("beta"),
@@ -58,7 +58,6 @@ def symbol_risk_report(bars: DataFrame, market: str) -> DataFrame:
         F.max("_trough").alias("trough_date"),
         F.min(F.when(reaches(F.col("_peak")) & (F.col("date") > F.col("_trough")), F.col("date"))).alias("recovered_date"),
     )
-    return report
 
 
 def cross_excess_returns(bars: DataFrame, market: str, rows: int = 20) -> DataFrame:
