@@ -178,3 +178,20 @@ def test_previous_value_of_many_keys_over_many_slices(spark):
     got = C.previous_in_order(edges, "symbol", "flag", slices=64)
     wrong = got.where(~F.col("prev_flag").eqNullSafe(F.when(F.col("id") > 0, (F.col("id") - 1) % 3)))
     assert got.count() == n and wrong.count() == 0
+
+
+@pytest.mark.parametrize(("level", "step_size", "decimals"), [(1.23456789, 1e-8, 8), (0.05, 0.00005, 5), (0.0004, 1e-10, 10), (87_654.25, 0.25, 2), (3e7, 1.5, 1)])
+def test_means_and_deviations_at_any_price_level(spark, level, step_size, decimals):
+    prices = [round(level + step_size * ((k * k) % 17), decimals) for k in range(90)] + [None, round(level * 6, decimals)]
+    exact = [None if p is None else Decimal(repr(p)) for p in prices]
+    rows = by_row(I.price_analytics(series_bars(spark, {"X": prices})))
+    means = by_row(I.trailing_means(series_bars(spark, {"X": prices}), [20]))
+    for k, row in enumerate(rows):
+        for direction, frame in (("lag", exact[max(0, k - 20):k + 1]), ("lead", exact[k:k + 21])):
+            known = [p for p in frame if p is not None]
+            mean = sum(known) / len(known)
+            assert row[f"mean_{direction}_20"] == pytest.approx(float(mean), rel=1e-12)
+            if len(known) > 1:
+                deviation = (sum((p - mean) ** 2 for p in known) / (len(known) - 1)).sqrt()
+                assert row[f"std_{direction}_20"] == pytest.approx(float(deviation), rel=1e-9)
+        assert means[k]["_mean_20"] == pytest.approx(row["mean_lag_20"], rel=1e-12)

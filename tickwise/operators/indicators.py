@@ -76,12 +76,22 @@ def frame_statistics(price: str = "adj_close", frames=FRAMES) -> dict[str, Colum
     return stats
 
 
-# Exact decimal forms of a price and its square for running sums: six decimals
-# keep every vendor price exactly, and the sums stay exact while the sum of
-# squares of a series is below 1e26.
-PRICE_DECIMAL = T.DecimalType(18, 6)
-FRAME_SUM = T.DecimalType(28, 6)
-FRAME_SQUARES = T.DecimalType(30, 12)
+# Exact decimal forms for running sums, wide enough for every row of a series.
+# Means add prices with 14 decimals. Deviations also need squares, so they add
+# prices as 15-decimal shares of a power of ten above the symbol's highest one;
+# equal prices stay equal, and a price keeps 15 digits at any level.
+PRICE_DECIMAL = T.DecimalType(26, 14)
+SHARE = T.DecimalType(16, 15)
+SHARE_SUM = T.DecimalType(25, 15)
+SQUARE_SUM = T.DecimalType(37, 30)
+FRAME_SUM = T.DecimalType(18, 15)
+FRAME_SQUARES = T.DecimalType(33, 30)
+FRAME_COUNT = T.DecimalType(3, 0)
+
+
+def _power_of_ten_above(x: Column) -> Column:
+    """The smallest power of ten above ``x``, at least 10, as a double."""
+    return F.concat(F.lit("1e"), F.length(F.floor(x).cast("string"))).cast("double")
 
 
 def _power_of_two_at_most(w: int) -> int:
@@ -102,7 +112,7 @@ def trailing_means(df: DataFrame, lengths, price: str = "adj_close") -> DataFram
                      F.count(p).over(running).alias("_rc"))
     means = []
     for n in lengths:
-        d1 = (F.col("_rs") - F.coalesce(F.lag("_rs", n + 1).over(series()), F.lit(0))).cast(FRAME_SUM)
+        d1 = F.col("_rs") - F.coalesce(F.lag("_rs", n + 1).over(series()), F.lit(0).cast(PRICE_DECIMAL))
         c = F.col("_rc") - F.coalesce(F.lag("_rc", n + 1).over(series()), F.lit(0))
         means.append(F.when(c > 0, (d1 / c.cast(T.DecimalType(10, 0))).cast(T.DoubleType())).alias(f"_mean_{n}"))
     return sums.select(*df.columns, *means)
@@ -112,8 +122,8 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
     """Add min, max, mean and sample deviation over trailing and forward frames, in O(1) per row.
 
     * Means and deviations come from running sums of the price, its square and
-      its count, taken in exact decimal arithmetic; a frame's sums are the
-      difference of two running sums, so nothing cancels. Means are divided in
+      its count, taken in exact decimal arithmetic on a scale of the symbol's
+      own; a frame's sums are the difference of two running sums, so nothing cancels. Means are divided in
       decimal too, so frames of equal prices have equal means. The deviation is
       sqrt((c * sum(p^2) - sum(p)^2) / (c * (c - 1))), evaluated exactly and
       rounded once to double.
@@ -129,39 +139,38 @@ def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRA
     p = F.col(price)
     whole = series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = series().rowsBetween(Window.unboundedPreceding, 0)
-    exact = p.cast(PRICE_DECIMAL)
-    sums = df.select(
+    scaled = df.withColumn("_unit", _power_of_ten_above(F.max(F.abs(p)).over(whole)))
+    share = (p / F.col("_unit")).cast(SHARE)
+    sums = scaled.select(
         "*",
-        F.sum(exact).over(running).alias("_s1"),
-        F.sum(exact * exact).over(running).alias("_s2"),
+        F.sum(share).over(running).cast(SHARE_SUM).alias("_s1"),
+        F.sum(share * share).over(running).cast(SQUARE_SUM).alias("_s2"),
         F.count(p).over(running).alias("_c"),
-        F.sum(exact).over(whole).alias("_s1_all"),
-        F.sum(exact * exact).over(whole).alias("_s2_all"),
-        F.count(p).over(whole).alias("_c_all"),
     )
+    sums = sums.select("*", *[F.last(c).over(whole).alias(f"{c}_all") for c in ("_s1", "_s2", "_c")])
 
     def frame_sums(n: int, direction: str):
         names = ("_s1", "_s2", "_c")
         if direction == "lag":
             upto = tuple(F.col(c) for c in names)
-            before = tuple(F.coalesce(F.lag(c, n + 1).over(series()), F.lit(0)) for c in names)
+            before = tuple(F.lag(c, n + 1).over(series()) for c in names)
         else:
             upto = tuple(F.coalesce(F.lead(c, n).over(series()), F.col(f"{c}_all")) for c in names)
-            before = tuple(F.coalesce(F.lag(c, 1).over(series()), F.lit(0)) for c in names)
-        d1 = (upto[0] - before[0]).cast(FRAME_SUM)
-        d2 = (upto[1] - before[1]).cast(FRAME_SQUARES)
-        return d1, d2, upto[2] - before[2]
+            before = tuple(F.lag(c, 1).over(series()) for c in names)
+        # A missing start is the start of the series, where nothing has been summed yet.
+        s1, s2, c = (F.coalesce(u - b, u) for u, b in zip(upto, before))
+        return s1.cast(FRAME_SUM), s2.cast(FRAME_SQUARES), c
 
     # Means and deviations first, so only doubles travel through the later window passes.
+    unit = F.col("_unit").cast(T.DecimalType(16, 0))
     moments = []
     for direction in ("lag", "lead"):
         for n in frames:
-            d1, d2, c = frame_sums(n, direction)
-            cd = c.cast(T.DecimalType(10, 0))
-            spread = cd * d2 - d1.cast(T.DecimalType(18, 6)) * d1.cast(T.DecimalType(18, 6))
+            s1, s2, c = frame_sums(n, direction)
+            spread = c.cast(FRAME_COUNT) * s2 - s1 * s1
             var = F.when(c > 1, spread.cast(T.DoubleType()) / (c * (c - 1)))
-            moments += [F.when(c > 0, (d1 / c.cast(T.DecimalType(10, 0))).cast(T.DoubleType())).alias(f"mean_{direction}_{n}"),
-                        F.sqrt(F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0)))
+            moments += [F.when(c > 0, (s1 / c.cast(FRAME_COUNT) * unit).cast(T.DoubleType())).alias(f"mean_{direction}_{n}"),
+                        (F.sqrt(F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0))) * F.col("_unit"))
                         .alias(f"std_{direction}_{n}")]
     staged = sums.select(*df.columns, *moments)
 
