@@ -195,3 +195,15 @@ def test_means_and_deviations_at_any_price_level(spark, level, step_size, decima
                 deviation = (sum((p - mean) ** 2 for p in known) / (len(known) - 1)).sqrt()
                 assert row[f"std_{direction}_20"] == pytest.approx(float(deviation), rel=1e-9)
         assert means[k]["_mean_20"] == pytest.approx(row["mean_lag_20"], rel=1e-12)
+
+
+def test_downloads_of_one_symbol_are_found_before_merging(spark):
+    from tests.feeds import frames, glitchy_feed
+    from tickwise.operators import bars as B
+    feed, log = frames(spark, *glitchy_feed(9, days=20))
+    everything = B.current_bars(feed, log)
+    for symbol in ("AA", "QMKT", "none such", None):
+        own = B.downloads_of(feed, log, symbol)
+        got = R.for_symbol(B.current_bars(own, log), symbol)
+        assert sorted(got.collect(), key=str) == sorted(R.for_symbol(everything, symbol).collect(), key=str)
+        assert own.count() < feed.count()

@@ -116,3 +116,43 @@ def test_staged_files_with_a_surplus_column_or_an_unreadable_date(spark, tmp_pat
     ok, bad = csv_stage.split_loadable(rows)
     assert [str(r["date"]) for r in ok.collect()] == ["2024-01-02"]
     assert [r["reason"] for r in bad.collect()] == ["null_date"]
+
+
+def test_a_write_that_stops_midway_changes_nothing(spark, monkeypatch):
+    from tickwise.plans.versions import VersionedTable
+    store = new_store(spark)
+    bars = staged(series_bars(spark, {"A": fall(20), "B": ramp(20)}))
+    store.upsert_bars(bars)
+    before = sorted(store.bars().collect())
+
+    def stop(self, parts):
+        raise OSError("stopped on purpose, before the new version counts")
+
+    newer = staged(series_bars(spark, {"A": flat(30)}), load_id=2, fetched=FETCHED + dt.timedelta(days=1))
+    actions = [lambda s: s.upsert_bars(newer), lambda s: s.replace_symbols(newer), lambda s: s.append_bars(newer.where("date > '2020-01-25'")),
+               lambda s: s.delete_symbols(newer)]
+    for action in actions:
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTable, "point_to", stop)
+            with pytest.raises(OSError):
+                action(Store(spark, store.root, buckets=4))
+        assert sorted(Store(spark, store.root, buckets=4).bars().collect()) == before
+    store.upsert_bars(newer)
+    assert Store(spark, store.root, buckets=4).bars().where("symbol = 'A'").count() == 30
+
+
+def test_a_replaced_version_stays_readable_until_the_next_write(spark):
+    store = new_store(spark)
+    at = lambda k: staged(series_bars(spark, {"A": [float(k)] * 3}), load_id=k, fetched=FETCHED + dt.timedelta(days=k))
+    store.upsert_bars(at(1))
+    earlier = store.bars()
+    store.upsert_bars(at(2))
+    assert {r.close for r in earlier.collect()} == {1.0} and {r.close for r in store.bars().collect()} == {2.0}
+
+
+def test_files_follow_buckets_not_tasks(spark):
+    store = new_store(spark)
+    many = staged(series_bars(spark, {f"S{k}": ramp(5) for k in range(40)})).repartition(16)
+    store.upsert_bars(many)
+    store.upsert_bars(many.withColumn("fetched_at", F.col("fetched_at") + F.expr("interval 1 day")))
+    assert len(store.bar_state().inputFiles()) <= 4

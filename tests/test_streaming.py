@@ -58,7 +58,8 @@ def test_payload_stream_appends_each_payload_once(spark):
     landing, ckpt, root = scratch() + "/landing", scratch(), scratch()
     # Made-up vendor payloads: one usable, one cut off, one refusal.
     good = json.dumps({"2024-01-02": {"1. open": "1.5", "4. close": "2", "5. adjusted close": "2"},
-                       "2024-01-03": {"4. close": "None", "6. volume": ""}})
+                       "2024-01-03": {"4. close": "None", "6. volume": ""},
+                       "2024-02-30": {"4. close": "3"}})
     rows = [(1, "AAA", T0, "compact", good), (2, "AAA", T0, "compact", good[:20]),
             (3, "BBB", T0, "compact", json.dumps({"Note": "slow down"}))]
     frame = spark.createDataFrame(rows, FEED_PAYLOADS)
@@ -73,5 +74,19 @@ def test_payload_stream_appends_each_payload_once(spark):
     decoded = P.decode_payloads(frame).collect()
     assert len(decoded) == 2
     assert {r["close"] for r in decoded} == {2.0, None}
+    assert sorted((r["load_id"], r["reason"], r["entry"]) for r in P.quarantined_payloads(frame).collect()) == [
+        (1, "impossible_date", "2024-02-30"), (2, "invalid", None), (3, "refused", None)]
     audit = {r["load_id"]: r["outcome"] for r in P.classify_payloads(frame).collect()}
     assert audit == {1: "ok", 2: "invalid", 3: "refused"}
+
+
+def test_download_volume_survives_restarts_and_split_downloads(spark):
+    landing, ckpt, root = scratch() + "/landing", scratch(), scratch() + "/volume"
+    manifest = spark.createDataFrame([], LOAD_MANIFEST)
+    both = feed_rows(spark, {"S": ramp(8)}, 1, T0).unionByName(feed_rows(spark, {"S": ramp(3)}, 2, T0))
+    for rows in (both.where("date < '2020-01-05'"), both.where("date >= '2020-01-05'"), feed_rows(spark, {"S": ramp(3)}, 2, T0)):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(FEED_BARS).option("maxFilesPerTrigger", 1).parquet(landing)
+        query = J.download_volume_stream(stream, manifest, root, ckpt)
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]
+    assert rows_of_spark(J.download_volume(spark, root)) == [("S", T0.date(), 2, 14)]

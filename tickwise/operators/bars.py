@@ -37,6 +37,19 @@ def resolve_symbols(feed_bars: DataFrame, load_manifest: DataFrame) -> DataFrame
     )
 
 
+def downloads_of(feed_bars: DataFrame, load_manifest: DataFrame, symbol: str | None) -> DataFrame:
+    """The staged rows of one symbol's downloads, found before anything is merged.
+
+    Its logged downloads are looked up in the small log, so other rows drop out
+    at the scan. Downloads the log lacks are recognised by the symbol in their
+    rows, a filter that Parquet applies to whole row groups.
+    """
+    logged = load_manifest.where(F.col("symbol").isNotNull())
+    own = logged.where(F.col("symbol") == F.lit(symbol)).select("load_id")
+    unlogged = feed_bars.where(F.col("symbol") == F.lit(symbol)).join(logged.select("load_id"), "load_id", "left_anti")
+    return feed_bars.join(own, "load_id", "left_semi").unionByName(unlogged)
+
+
 def merge_downloads(rows: DataFrame, keep_conflicts: bool = False) -> DataFrame:
     """One bar per (symbol, date): the row of the latest fetch, ties to the larger load_id.
 

@@ -40,6 +40,12 @@ def study_of(t: Tables) -> DataFrame:
     return S.event_study(t.stored_events, analytics_of(t))
 
 
+def analytics_of_symbol(t: Tables, symbol: str | None) -> DataFrame:
+    """One symbol's statistics, from its own downloads only."""
+    rows = B.downloads_of(t.feed_bars, t.load_manifest, symbol)
+    return I.price_analytics(R.for_symbol(B.current_bars(rows, t.load_manifest), symbol))
+
+
 def current_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert all staged downloads into a bar table and return the table."""
     t = Tables(spark, base_dir)
@@ -83,17 +89,18 @@ def event_study(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def symbol_events(spark: SparkSession, base_dir: str, symbol: str | None = DEFAULT_SYMBOL,
                   since: int | None = DEFAULT_SINCE) -> DataFrame:
-    return R.symbol_events(study_of(Tables(spark, base_dir)), symbol, since)
+    t = Tables(spark, base_dir)
+    return R.symbol_events(S.event_study(t.stored_events, analytics_of_symbol(t, symbol)), symbol, since)
 
 
 def symbol_history(spark: SparkSession, base_dir: str, symbol: str | None = DEFAULT_SYMBOL,
                    since: int | None = DEFAULT_SINCE) -> DataFrame:
-    return R.symbol_history(analytics_of(Tables(spark, base_dir)), symbol, since)
+    return R.symbol_history(analytics_of_symbol(Tables(spark, base_dir), symbol), symbol, since)
 
 
 def events_newest_first(spark: SparkSession, base_dir: str,
                         symbol: str | None = DEFAULT_SYMBOL) -> DataFrame:
-    return R.events_newest_first(crosses_of(Tables(spark, base_dir)), symbol)
+    return R.events_newest_first(C.cross_events(analytics_of_symbol(Tables(spark, base_dir), symbol)), symbol)
 
 
 def forward_net_returns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,12 +126,13 @@ def mark_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def chart_series(spark: SparkSession, base_dir: str, symbol: str | None = DEFAULT_SYMBOL,
                  since: int | None = DEFAULT_SINCE) -> DataFrame:
     t = Tables(spark, base_dir)
-    return R.chart_series(analytics_of(t), t.stored_events, symbol, since)
+    return R.chart_series(analytics_of_symbol(t, symbol), t.stored_events, symbol, since)
 
 
 def event_report(spark: SparkSession, base_dir: str, symbol: str | None = DEFAULT_SYMBOL,
                  since: int | None = DEFAULT_SINCE) -> DataFrame:
-    return R.event_report(study_of(Tables(spark, base_dir)), symbol, since)
+    t = Tables(spark, base_dir)
+    return R.event_report(S.event_study(t.stored_events, analytics_of_symbol(t, symbol)), symbol, since)
 
 
 def event_summary(spark: SparkSession, base_dir: str, since: int | None = DEFAULT_SINCE) -> DataFrame:

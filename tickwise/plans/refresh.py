@@ -27,7 +27,7 @@ STEP_LOG = T.StructType([
 
 
 def completed_steps(store: Store, run_id: int) -> set[str]:
-    log = read_or_empty(store.spark, store.path("step_log"), STEP_LOG, False)
+    log = read_or_empty(store.spark, store.path("step_log"), STEP_LOG)
     return {r.step for r in log.where(F.col("run_id") == run_id).select("step").distinct().collect()}
 
 
@@ -62,8 +62,8 @@ def refresh(store: Store, run_id: int, feed_bars: DataFrame, load_manifest: Data
             if feed_payloads is not None:
                 quarantine = P.quarantined_payloads(feed_payloads)
                 quarantine.write.mode("overwrite").parquet(store.path(f"quarantine/payloads/run={run_id}"))
-                bad_rows = B.validate_bars(feed_bars, load_manifest)
-                bad_rows.write.mode("overwrite").parquet(store.path(f"quarantine/bars/run={run_id}"))
+            bad_rows = B.validate_bars(feed_bars, load_manifest)
+            bad_rows.write.mode("overwrite").parquet(store.path(f"quarantine/bars/run={run_id}"))
             store.upsert_bars(staged_rows(feed_bars, feed_payloads, load_manifest))
         elif step == "analytics":
             live = price_analytics(store.bars())

@@ -1,11 +1,9 @@
-"""Parquet tables that a refresh keeps up to date: bars, stored analytics, stored events.
+"""The tables that a refresh keeps up to date: bars, stored analytics, stored events.
 
-Each table lives in its own folder. Tables keyed by symbol are partitioned by a
-hash bucket of the symbol, so replacing some symbols rewrites only their
-buckets (dynamic partition overwrite) while one directory per symbol would
-leave millions of tiny files. Rewritten buckets are first materialised with
-``checkpoint()`` in the shared checkpoint folder, which both cuts the lineage
-back to the folder being overwritten and survives lost executors.
+Each table lives in its own folder and changes in one step (``versions``). Tables
+keyed by symbol are split by a hash bucket of the symbol, so replacing some
+symbols rewrites only their buckets, while one directory per symbol would leave
+millions of tiny files.
 
 Symbols are always read back with the table's schema, so ``0104729`` keeps its
 leading zero.
@@ -18,11 +16,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.operators import bars as B
-from tickwise.schemas import ANALYTICS, ANALYTICS_COLUMNS, BARS, EVENTS, PRICE_COLUMNS
+from tickwise.plans.versions import BUCKET, Parts, VersionedTable, buckets_of, with_bucket
+from tickwise.schemas import ANALYTICS, ANALYTICS_COLUMNS, BARS, EVENTS
 from tickwise.session import checkpoint_root
 
-BUCKET = "bucket"
-
 BAR_STATE = T.StructType([
     *BARS.fields,
     T.StructField("load_id", T.LongType(), True),
@@ -35,10 +32,6 @@ class InvalidKeys(ValueError):
     """Rows with a null or repeated key were about to be written."""
 
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"))
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,11 +39,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath.suffix("/_SUCCESS")) or fs.exists(hpath)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, bucketed: bool) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType(), True)]) if bucketed else schema
-    if _exists(spark, path):
-        return spark.read.schema(full).parquet(path)
-    return spark.createDataFrame([], full)
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A plain Parquet folder; no rows while it does not exist."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def bucket_fingerprints(df: DataFrame) -> DataFrame:
@@ -65,6 +56,12 @@ def symbol_fingerprints(df: DataFrame) -> DataFrame:
     return df.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("fp"))
 
 
+def changed(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
+    """The keys whose fingerprints differ or that only one side has."""
+    same = F.col("n.rows").eqNullSafe(F.col("o.rows")) & F.col("n.fp").eqNullSafe(F.col("o.fp"))
+    return new.alias("n").join(old.alias("o"), key, "full").where(~same).select(key)
+
+
 def check_keys(rows: DataFrame, keys=("symbol", "date")) -> None:
     """Refuse null keys and repeated keys before anything is written."""
     null_key = F.lit(False)
@@ -76,6 +73,9 @@ def check_keys(rows: DataFrame, keys=("symbol", "date")) -> None:
         raise InvalidKeys(f"repeated ({', '.join(keys)}) in rows to write")
 
 
+EVENT_STATE = T.StructType([*EVENTS.fields, T.StructField("recorded_at", T.TimestampType(), True)])
+
+
 class Store:
     """The refreshable tables under one folder."""
 
@@ -83,36 +83,46 @@ class Store:
         self.spark = spark
         self.root = root
         self.buckets = buckets
+        self._tables: dict[str, VersionedTable] = {}
         checkpoint_root(spark)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    # Generic writes.
+    def versioned(self, name: str, schema: T.StructType, bucketed: bool = True) -> VersionedTable:
+        if name not in self._tables:
+            self._tables[name] = VersionedTable(self.spark, self.path(name), schema, bucketed)
+        return self._tables[name]
 
-    def _replace_buckets(self, name: str, rows: DataFrame, staged: bool = False) -> None:
-        """Overwrite exactly the buckets present in ``rows`` (which must hold their full content)."""
-        staged = rows if staged else rows.checkpoint()
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path(name)))
+    def table(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.versioned(name, schema).read().drop(BUCKET)
 
-    def _append(self, name: str, rows: DataFrame, bucketed: bool) -> None:
-        writer = rows.write.mode("append")
-        if bucketed:
-            writer = writer.partitionBy(BUCKET)
-        writer.parquet(self.path(name))
+    def replace_symbol_rows(self, name: str, schema: T.StructType, symbols: DataFrame,
+                            rows: DataFrame) -> None:
+        """In table ``name``, swap every row of ``symbols`` for ``rows`` of those symbols.
 
-    def _overwrite(self, name: str, rows: DataFrame, bucketed: bool) -> None:
-        staged = rows.checkpoint()
-        writer = staged.write.mode("overwrite")
-        if bucketed:
-            writer = writer.partitionBy(BUCKET)
-        writer.parquet(self.path(name))
+        Only the buckets holding those symbols are rewritten.
+        """
+        table = self.versioned(name, schema)
+        targets = with_bucket(symbols.select("symbol").distinct(), self.buckets)
+        touched = buckets_of(targets)
+        fresh = with_bucket(rows.join(targets.select("symbol"), "symbol", "left_semi")
+                            .select(schema.fieldNames()), self.buckets)
+        keep = table.read_buckets(touched).join(targets.select("symbol"), "symbol", "left_anti")
+        table.replace_buckets(touched, keep.select(fresh.columns).unionByName(fresh))
+
+    def upsert_rows(self, name: str, schema: T.StructType, rows: DataFrame, keys: list[str]) -> None:
+        """In table ``name``, replace rows whose ``keys`` appear in ``rows`` and add new ones."""
+        table = self.versioned(name, schema)
+        fresh = with_bucket(rows.select(schema.fieldNames()), self.buckets)
+        touched = buckets_of(fresh)
+        keep = table.read_buckets(touched).join(fresh.select(keys), keys, "left_anti").select(fresh.columns)
+        table.replace_buckets(touched, keep.unionByName(fresh))
 
     # Bars.
 
     def bar_state(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("bars"), BAR_STATE, True)
+        return self.versioned("bars", BAR_STATE).read()
 
     def bars(self) -> DataFrame:
         """The visible bar table: one row per (symbol, date)."""
@@ -121,69 +131,55 @@ class Store:
     def upsert_bars(self, rows: DataFrame, changed_symbols: bool = False):
         """Merge staged rows into the bar table, the latest fetch winning per key.
 
-        Only buckets whose content changes are rewritten, so running the same
-        input again writes nothing. Returns the number of rewritten buckets, or
-        with ``changed_symbols`` a (checkpointed) frame of the symbols whose
-        stored rows changed, for views recomputed per symbol.
+        The staged rows are merged among themselves and saved first, so they are
+        read once. Then only buckets they touch are merged again, and only those
+        whose content changes join the table, so running the same input again
+        changes nothing. Returns the number of changed buckets, or with
+        ``changed_symbols`` a frame of the symbols whose stored rows changed, for
+        views recomputed per symbol.
         """
-        incoming = with_bucket(rows.select("date", "symbol", *PRICE_COLUMNS, "load_id", "fetched_at")
-                               .where(F.col("symbol").isNotNull() & F.col("date").isNotNull()),
-                               self.buckets)
-        old = self.bar_state()
-        touched = incoming.select(BUCKET).distinct()
-        old_touched = old.join(touched, BUCKET, "left_semi")
-        merged = B.merge_downloads(old_touched.drop(BUCKET).unionByName(
-            incoming.drop(BUCKET).withColumn("conflict", F.lit(False))), keep_conflicts=True)
-        merged = with_bucket(merged, self.buckets).checkpoint()
-        changed = (bucket_fingerprints(merged).alias("n")
-                   .join(bucket_fingerprints(old_touched.select(*merged.columns)).alias("o"), BUCKET, "full")
-                   .where(~(F.col("n.rows").eqNullSafe(F.col("o.rows"))
-                            & F.col("n.fp").eqNullSafe(F.col("o.fp"))))
-                   .select(BUCKET))
-        # At most one id per bucket comes back to the driver.
-        ids = [r[BUCKET] for r in changed.collect()]
+        table = self.versioned("bars", BAR_STATE)
+        incoming = table.write(with_bucket(B.merge_downloads(rows, keep_conflicts=True), self.buckets))
+        old = table.read_buckets(incoming)
+        written = incoming
+        if any(b in incoming for b in table.parts()):
+            merged = B.merge_downloads(old.drop(BUCKET).unionByName(table.read(incoming).drop(BUCKET)), keep_conflicts=True)
+            written = table.write(with_bucket(merged, self.buckets))
+            table.discard([p for folders in incoming.values() for p in folders])
+        new = table.read(written)
+        ids = buckets_of(changed(bucket_fingerprints(new), bucket_fingerprints(old), BUCKET))
         symbols = None
         if changed_symbols:
-            before = old_touched.where(F.col(BUCKET).isin(ids)).select(*merged.columns)
-            after = merged.where(F.col(BUCKET).isin(ids))
-            symbols = (symbol_fingerprints(after).alias("n")
-                       .join(symbol_fingerprints(before).alias("o"), "symbol", "full")
-                       .where(~(F.col("n.rows").eqNullSafe(F.col("o.rows"))
-                                & F.col("n.fp").eqNullSafe(F.col("o.fp"))))
-                       .select("symbol")).checkpoint()
+            symbols = changed(symbol_fingerprints(new.where(F.col(BUCKET).isin(ids))),
+                              symbol_fingerprints(old.where(F.col(BUCKET).isin(ids))), "symbol").checkpoint()
+        table.discard([p for b, folders in written.items() if int(b) not in ids for p in folders])
         if ids:
-            self._replace_buckets("bars", merged.where(F.col(BUCKET).isin(ids)), staged=True)
+            table.exchange(ids, written)
         return symbols if changed_symbols else len(ids)
 
+    def _checked(self, rows: DataFrame) -> tuple[DataFrame, Parts]:
+        """New bars saved beside the table, so they are read once; null and repeated keys are refused."""
+        table = self.versioned("bars", BAR_STATE)
+        parts = table.write(with_bucket(rows.withColumn("conflict", F.lit(False)), self.buckets))
+        saved = table.read(parts)
+        try:
+            check_keys(saved)
+        except InvalidKeys:
+            table.discard([p for folders in parts.values() for p in folders])
+            raise
+        return saved, parts
+
     def replace_symbols(self, rows: DataFrame) -> None:
         """Swap each given symbol's whole history for ``rows``; other symbols keep theirs."""
-        fresh = rows.select("date", "symbol", *PRICE_COLUMNS, "load_id", "fetched_at")
-        check_keys(fresh)
-        fresh = with_bucket(fresh.withColumn("conflict", F.lit(False)), self.buckets)
-        old = self.bar_state()
-        keep = (old.join(fresh.select("symbol").distinct(), "symbol", "left_anti")
-                .join(fresh.select(BUCKET).distinct(), BUCKET, "left_semi"))
-        self._replace_buckets("bars", keep.unionByName(fresh.select(*keep.columns)))
+        fresh, parts = self._checked(rows)
+        self.replace_symbol_rows("bars", BAR_STATE, fresh, fresh.drop(BUCKET))
+        self.versioned("bars", BAR_STATE).discard([p for folders in parts.values() for p in folders])
 
     def delete_symbols(self, symbols: DataFrame) -> None:
         """Remove every bar of the given symbols; a deletion of no rows changes nothing."""
-        targets = with_bucket(symbols.select("symbol").distinct(), self.buckets)
-        old = self.bar_state()
-        hit = old.join(targets.select("symbol"), "symbol", "left_semi").select(BUCKET).distinct()
-        if hit.isEmpty():
-            return
-        survivors = old.join(hit, BUCKET, "left_semi").join(targets.select("symbol"), "symbol", "left_anti")
-        if survivors.isEmpty():
-            # Overwriting with no rows would leave the buckets in place; rewrite the whole table.
-            rest = old.join(hit, BUCKET, "left_anti")
-            self._overwrite("bars", rest, True)
-        else:
-            empty_buckets = hit.join(survivors.select(BUCKET).distinct(), BUCKET, "left_anti")
-            if not empty_buckets.isEmpty():
-                rest = old.join(targets.select("symbol"), "symbol", "left_anti")
-                self._overwrite("bars", rest, True)
-            else:
-                self._replace_buckets("bars", survivors)
+        held = self.bar_state().join(symbols.select("symbol"), "symbol", "left_semi").select("symbol").distinct()
+        if not held.isEmpty():
+            self.replace_symbol_rows("bars", BAR_STATE, held, self.bar_state().limit(0))
 
     def append_bars(self, rows: DataFrame) -> DataFrame:
         """Append rows whose key is not stored yet; never replace stored rows.
@@ -191,93 +187,54 @@ class Store:
         Null keys and keys repeated within ``rows`` are refused before writing.
         Returns the number of rows appended per symbol.
         """
-        fresh = rows.select("date", "symbol", *PRICE_COLUMNS,
-                            *[c for c in ("load_id", "fetched_at") if c in rows.columns])
-        check_keys(fresh)
         for c, typ in (("load_id", T.LongType()), ("fetched_at", T.TimestampType())):
-            if c not in fresh.columns:
-                fresh = fresh.withColumn(c, F.lit(None).cast(typ))
-        new = (fresh.join(self.bar_state().select("symbol", "date"), ["symbol", "date"], "left_anti")
-               .select(*fresh.columns).withColumn("conflict", F.lit(False)))
-        new = with_bucket(new, self.buckets).checkpoint()
-        self._append("bars", new.select(*BAR_STATE.fieldNames(), BUCKET), True)
-        return new.groupBy("symbol").count().withColumnRenamed("count", "rows_loaded")
+            if c not in rows.columns:
+                rows = rows.withColumn(c, F.lit(None).cast(typ))
+        table = self.versioned("bars", BAR_STATE)
+        fresh, parts = self._checked(rows)
+        added = table.append(fresh.join(self.bar_state().select("symbol", "date"), ["symbol", "date"], "left_anti"))
+        table.discard([p for folders in parts.values() for p in folders])
+        return added.groupBy("symbol").count().withColumnRenamed("count", "rows_loaded")
 
     # Stored analytics.
 
     def analytics(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("analytics"), ANALYTICS, True).drop(BUCKET)
+        return self.table("analytics", ANALYTICS)
 
     def append_new_analytics(self, live: DataFrame) -> DataFrame:
         """Insert live rows whose (symbol, date) is not stored; stored rows never change."""
         stored_keys = self.analytics().select("symbol", "date")
-        new = with_bucket(live.join(stored_keys, ["symbol", "date"], "left_anti").select(*ANALYTICS_COLUMNS),
-                          self.buckets).checkpoint()
-        self._append("analytics", new, True)
-        return new.drop(BUCKET)
+        new = live.join(stored_keys, ["symbol", "date"], "left_anti").select(*ANALYTICS_COLUMNS)
+        return self.versioned("analytics", ANALYTICS).append(with_bucket(new, self.buckets)).drop(BUCKET)
 
     def rebuild_analytics(self, live: DataFrame) -> None:
         """Empty the stored analytics table and fill it again."""
-        self._overwrite("analytics", with_bucket(live.select(*ANALYTICS_COLUMNS), self.buckets), True)
+        rows = with_bucket(live.select(*ANALYTICS_COLUMNS), self.buckets)
+        self.versioned("analytics", ANALYTICS).overwrite(rows)
 
     def replace_analytics_of(self, symbols: DataFrame, live: DataFrame) -> None:
         """Replace the stored rows of ``symbols`` as a whole with ``live`` rows of those symbols."""
         self.replace_symbol_rows("analytics", ANALYTICS, symbols, live.select(*ANALYTICS_COLUMNS))
 
-    def replace_symbol_rows(self, name: str, schema: T.StructType, symbols: DataFrame,
-                            rows: DataFrame) -> None:
-        """In bucketed table ``name``, swap every row of ``symbols`` for ``rows`` of those symbols.
-
-        Only the buckets holding those symbols are rewritten; when a rewrite
-        would leave a bucket empty the whole table is rewritten instead, since
-        a dynamic overwrite cannot remove a partition.
-        """
-        targets = with_bucket(symbols.select("symbol").distinct(), self.buckets)
-        fresh = with_bucket(rows.select(*schema.fieldNames()).join(
-            targets.select("symbol"), "symbol", "left_semi"), self.buckets)
-        old = read_or_empty(self.spark, self.path(name), schema, True)
-        keep = (old.join(targets.select(BUCKET).distinct(), BUCKET, "left_semi")
-                .join(targets.select("symbol"), "symbol", "left_anti"))
-        content = keep.unionByName(fresh).checkpoint()
-        touched = targets.select(BUCKET).distinct()
-        emptied = (touched.join(content.select(BUCKET).distinct(), BUCKET, "left_anti")
-                   .join(old.select(BUCKET).distinct(), BUCKET, "left_semi"))
-        if emptied.isEmpty():
-            self._replace_buckets(name, content, staged=True)
-        else:
-            rest = old.join(touched, BUCKET, "left_anti").unionByName(content)
-            self._overwrite(name, rest, True)
-
-    def upsert_rows(self, name: str, schema: T.StructType, rows: DataFrame, keys: list[str]) -> None:
-        """In bucketed table ``name``, replace rows whose ``keys`` appear in ``rows`` and add new ones."""
-        fresh = with_bucket(rows.select(*schema.fieldNames()), self.buckets)
-        old = read_or_empty(self.spark, self.path(name), schema, True)
-        touched = fresh.select(BUCKET).distinct()
-        keep = (old.join(touched, BUCKET, "left_semi")
-                .join(fresh.select(*keys), keys, "left_anti").select(*fresh.columns))
-        self._replace_buckets(name, keep.unionByName(fresh))
-
-    def table(self, name: str, schema: T.StructType) -> DataFrame:
-        return read_or_empty(self.spark, self.path(name), schema, True).drop(BUCKET)
-
     # Stored events.
 
+    def _events(self) -> VersionedTable:
+        return self.versioned("events", EVENT_STATE, bucketed=False)
+
     def events(self) -> DataFrame:
-        schema = T.StructType([*EVENTS.fields, T.StructField("recorded_at", T.TimestampType(), True)])
-        return read_or_empty(self.spark, self.path("events"), schema, False)
+        return self._events().read()
 
     def seed_events(self, stored_events: DataFrame) -> None:
         """Start the events table from existing stored events (insert-only from then on)."""
-        self._overwrite("events", stored_events.select("date", "symbol", "event", "recorded_at"), False)
+        self._events().overwrite(stored_events)
 
     def append_new_events(self, crosses: DataFrame, recorded_at=None) -> DataFrame:
         """Store crosses whose (symbol, date) is not stored; the first stored event wins forever."""
         stamp = F.current_timestamp() if recorded_at is None else F.lit(recorded_at)
         stored_keys = self.events().select("symbol", "date")
         new = (crosses.join(stored_keys, ["symbol", "date"], "left_anti")
-               .select("date", "symbol", "event", stamp.cast("timestamp").alias("recorded_at"))).checkpoint()
-        self._append("events", new, False)
-        return new.drop("recorded_at")
+               .withColumn("recorded_at", stamp.cast("timestamp")))
+        return self._events().append(new).drop("recorded_at")
 
     def register(self) -> None:
         """Make the tables scannable by name from SQL."""

@@ -65,29 +65,36 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
                            F.when(n_dates > 0, n_dates).otherwise(F.lit(0)).cast("int").alias("n_dates"))
 
 
+def _entries(payloads: DataFrame, *columns: str) -> DataFrame:
+    """One row per date key of each payload with a symbol: its text, its date (null if there is no such day) and fields."""
+    entries = F.map_filter(_object(F.col("payload")), lambda k, v: k.rlike(DATE_KEY))
+    exploded = (payloads.where(F.col("symbol").isNotNull())
+                .select("load_id", "symbol", *columns, F.explode(entries).alias("entry", "_fields")))
+    return exploded.withColumn("date", F.try_to_date("entry", "yyyy-MM-dd"))
+
+
 def quarantined_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads that yield no bars, with the reason: null symbol or not usable."""
+    """What yields no bars, with the reason.
+
+    Whole payloads are listed for a null symbol or an unusable text, single
+    entries of usable ones for a day that does not exist; ``entry`` is their key.
+    """
     audit = classify_payloads(payloads)
     reason = (F.when(F.col("symbol").isNull(), F.lit("null_symbol"))
               .when(F.col("outcome") != "ok", F.col("outcome")))
-    return (audit.select("load_id", "symbol", "output_size", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    whole = (audit.select("load_id", "symbol", "output_size", reason.alias("reason"), F.lit(None).cast("string").alias("entry"))
+             .where(F.col("reason").isNotNull()))
+    undated = _entries(payloads, "output_size").where(F.col("date").isNull())
+    return whole.unionByName(undated.select("load_id", "symbol", "output_size", F.lit("impossible_date").alias("reason"), "entry"))
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """Bar rows of every usable payload with a symbol, one per date key.
+    """Bar rows of every usable payload with a symbol, one per date key that names a real day.
 
     Columns: the bar columns, then load_id and fetched_at of the payload.
     """
-    obj = _object(F.col("payload"))
-    entries = F.map_filter(obj, lambda k, v: k.rlike(DATE_KEY))
-    exploded = (payloads.where(F.col("symbol").isNotNull())
-                .select("load_id", "symbol", "fetched_at",
-                        F.explode(entries).alias("_day", "_fields")))
     fields = F.from_json(F.col("_fields"), _TEXT_MAP)
     by_label = {col: parse_number(fields[label]) for label, col in VENDOR_LABELS.items()}
-    return exploded.select(
-        F.try_to_date("_day", "yyyy-MM-dd").alias("date"), "symbol",
-        *[by_label[c].alias(c) for c in PRICE_COLUMNS],
-        "load_id", "fetched_at",
+    return _entries(payloads, "fetched_at").where(F.col("date").isNotNull()).select(
+        "date", "symbol", *[by_label[c].alias(c) for c in PRICE_COLUMNS], "load_id", "fetched_at",
     ).select(*BAR_COLUMNS, "load_id", "fetched_at")

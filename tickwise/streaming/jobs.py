@@ -28,11 +28,12 @@ QUOTES = T.StructType([
 
 ALERTS = T.StructType([EVENTS["symbol"], EVENTS["date"], EVENTS["event"]])
 
-VOLUME = T.StructType([
+VOLUME_LOG = T.StructType([
     T.StructField("symbol", T.StringType(), True),
     T.StructField("fetch_day", T.DateType(), True),
-    T.StructField("n_downloads", T.LongType(), True),
+    T.StructField("load_id", T.LongType(), True),
     T.StructField("n_rows", T.LongType(), True),
+    T.StructField("batch_id", T.LongType(), True),
 ])
 
 
@@ -104,37 +105,30 @@ def ingest_payload_stream(stream: DataFrame, root: str, checkpoint: str, availab
 
 def staged_payload_rows(spark, root: str) -> DataFrame:
     schema = T.StructType([*CURRENT_BARS.fields, T.StructField("batch_id", T.LongType(), True)])
-    return read_or_empty(spark, f"{root}/staged", schema, False).drop("batch_id")
+    return read_or_empty(spark, f"{root}/staged", schema).drop("batch_id")
 
 
-def download_volume_stream(stream: DataFrame, load_manifest: DataFrame, store: Store,
+def download_volume_stream(stream: DataFrame, load_manifest: DataFrame, root: str,
                            checkpoint: str, available_now: bool = True):
-    """Downloads and rows per (symbol, UTC fetch day), kept in the state store.
+    """Log how many rows of each download every batch brings; :func:`download_volume` adds them up.
 
-    The aggregation keeps, per key, the row count and the set of download ids;
-    a key holds one id per download of that symbol that day. Updated keys are
-    merged into the volume table after each batch. No watermark drops late rows.
+    The stream keeps no state: a download whose rows come in several batches is
+    recognised when the log is read, where it is a row per batch. A replayed
+    batch overwrites its own partition, and no lateness limit drops rows.
     """
-    logged = load_manifest.select("load_id", F.col("symbol").alias("_logged"))
-    resolved = (stream.join(logged, "load_id", "left")
-                .select(F.coalesce("_logged", "symbol").alias("symbol"), "load_id", "fetched_at")
-                .where(F.col("symbol").isNotNull()))
-    counts = resolved.groupBy("symbol", utc_date("fetched_at").alias("fetch_day")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.collect_set("load_id").alias("_ids"))
-
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select("symbol", "fetch_day", F.size("_ids").cast("long").alias("n_downloads"),
-                            "n_rows")
-        store.upsert_rows("volume", VOLUME, rows, ["symbol", "fetch_day"])
+        rows = B.resolve_symbols(batch, load_manifest).where(F.col("symbol").isNotNull())
+        counts = (rows.groupBy("symbol", utc_date("fetched_at").alias("fetch_day"), "load_id")
+                  .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("batch_id", F.lit(epoch_id).cast("long")))
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(root))
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return _run(stream, handle, checkpoint, available_now)
 
 
-def download_volume(store: Store) -> DataFrame:
-    return store.table("volume", VOLUME)
+def download_volume(spark, root: str) -> DataFrame:
+    """Downloads and landed rows per symbol and UTC fetch day, over all batches so far."""
+    per_download = (read_or_empty(spark, root, VOLUME_LOG)
+                    .groupBy("symbol", "fetch_day", "load_id").agg(F.sum("n_rows").alias("n_rows")))
+    return per_download.groupBy("symbol", "fetch_day").agg(
+        F.count("load_id").alias("n_downloads"), F.sum("n_rows").alias("n_rows"))
