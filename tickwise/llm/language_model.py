@@ -54,12 +54,14 @@ class Counts:
 
     def __init__(self, table: pa.Table, told: Told):
         self.tokens = tokens = Tokens(table)
-        keys, number = np.unique(tokens.keys, return_inverse=True)
-        del tokens.keys
-        known = told.update(keys, np.bincount(number, np.tile(tokens.train[tokens.doc], 2), len(keys)).astype(np.int64))
-        self.single, self.double = known[number].reshape(2, -1)
+        train, kinds, self.number, known = tokens.train[tokens.doc], tokens.keys.reshape(2, -1), [], []
+        for kind in range(2):  # one after the other, which halves the memory for sorting
+            keys, number = np.unique(kinds[kind], return_inverse=True)
+            known.append(told.update(keys, np.bincount(number, train, len(keys)).astype(np.int64))[number])
+            self.number.append(number.astype(np.int32))
+        del tokens.keys, kinds
+        self.single, self.double = known
         self.before = tokens.previous(self.single, self.single[-1])
-        self.number = number.astype(np.int32).reshape(2, -1)
 
     def own(self, kind: int) -> np.ndarray:
         """Counts in the own document: of tokens (0) or pairs (1)."""
@@ -134,8 +136,10 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     def score(table: pa.Table, told: Told) -> pa.Table:
         counts = Counts(table, told)
         first = counts.tokens.first[:-1]
-        mixed = weights[bucket(counts.before)]
-        chance = mixed[:, 0] * rate(counts.double, counts.before) + mixed[:, 1] * counts.single / max(total, 1) + mixed[:, 2] * flat
+        seen = bucket(counts.before)
+        chance = weights[seen, 0] * rate(counts.double, counts.before)
+        chance += weights[seen, 1] * (counts.single / max(total, 1))
+        chance += weights[seen, 2] * flat
         added = lambda x: pa.array(np.add.reduceat(x, first))
         return pa.table({
             "doc_id": table["doc_id"], "train": table["train"], "n_tokens": pa.array(np.diff(counts.tokens.first)),

@@ -217,5 +217,6 @@ def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
     first = rooted(docs).where("root is not null").groupBy("root").agg(F.min(place).alias("first")).select(F.col("first.doc_id").alias("first_id"), F.col("first.node").alias("first_node"))
     blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    chosen = docs.where(~blank).withColumn("first_node", F.xxhash64("text")).join(first, "first_node").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return docs.where(blank).unionByName(chosen.dropDuplicates(["first_node"]).select(*docs.columns))
+    packed = docs.where(~blank).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("first_node"))
+    chosen = packed.join(first, "first_node").where(F.col("row.doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["first_node"])
+    return docs.where(blank).unionByName(chosen.select(*[F.col("row")[c].alias(c) for c in docs.columns]))

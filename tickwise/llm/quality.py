@@ -100,5 +100,5 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, without their hosts' common lines."""
     common = stored(common_lines(docs), "judged_lines")
     good = judge(docs, common).where("kept").select(F.col("row_key").alias("good_key")).distinct()
-    kept = docs.join(good, row_key() == F.col("good_key"), "left_semi")
+    kept = docs.join(good, row_key() == good["good_key"], "left_semi")
     return without_lines(kept, common.where("common").select("row_key", "line_no"))

@@ -133,22 +133,24 @@ def fit(signs_of: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> np.ndarray
     return weights
 
 
-def learn_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words that speak most clearly for toxic documents, with their log odds."""
+def learn_terms(labelled: DataFrame) -> dict[str, float]:
+    """All words that speak clearly for toxic documents, with their log odds.
+
+    There are at most as many as the labelled documents hold, whose number is bounded.
+    """
     words = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where(F.length("word").between(3, 40))
     counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where("toxic >= 4")
     sizes = labelled.agg(F.sum("toxic"), F.count("*")).first()
     toxic, rest = (sizes[0] or 0) + 1, sizes[1] - (sizes[0] or 0) + 1
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("n") - F.col("toxic") + 0.5) / rest)
-    best = counts.withColumn("odds", odds).where("odds > 1.5").orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "word").limit(max_terms)
-    return {r.word: r.odds for r in best.collect()}
+    return {r.word: r.odds for r in counts.withColumn("odds", odds).where("odds > 1.5").orderBy("word").collect()}
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_terms: int = 200) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
     """How likely each document is toxic, from 0 to 1.
 
     ``docs`` has doc_id and text; ``labels`` doc_id and toxic (0 or 1), nulls
-    ignored. The lexicon (up to ``max_terms``) and the model are learned from up
+    ignored. The lexicon and the model are learned from up
     to ``max_labelled`` labelled documents, chosen by a hash of their ids; a
     repeated id counts once. Returns doc_id and score for every row of ``docs``.
     A null text counts as empty. Without labels every score is 0.5.
@@ -156,7 +158,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     chosen = stored(chosen, "chosen_labels")
     labelled = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "labelled_documents")
-    lexicon = Lexicon(learn_terms(labelled, max_terms))
+    lexicon = Lexicon(learn_terms(labelled))
     rows = labelled.select("toxic", "text").mapInArrow(lambda b: signs(b, lexicon), "toxic int, signs array<double>").toPandas()
     weights = fit(np.array(rows["signs"].tolist()).reshape(-1, SIGNS), rows["toxic"].to_numpy(float))
     kind = docs.schema["doc_id"].dataType.simpleString()
