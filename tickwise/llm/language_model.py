@@ -10,6 +10,8 @@ Counts and weights come from every training document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ BUCKETS = 48
 STEPS = 4
 NEVER = 999
 SHIFT = 8192
+#: Documents of a block are scored in runs of about so many tokens.
+PART_TOKENS = 1 << 18
 
 
 class Tokens:
@@ -40,7 +44,6 @@ class Tokens:
         self.keys = np.concatenate((token | np.uint64(1), mix(self.previous(token, END) * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(1)))
         self.train = table["train"].to_numpy(zero_copy_only=False).astype(bool)
 
-
     def previous(self, values: np.ndarray, at_start: np.generic) -> np.ndarray:
         """For each token the value of the one before; a text starts where another has ended."""
         out = np.empty_like(values)
@@ -52,23 +55,43 @@ class Tokens:
 class Counts:
     """How often the corpus and how often a token's own document hold the token and the pair it ends."""
 
-    def __init__(self, table: pa.Table, told: Told):
-        self.tokens = tokens = Tokens(table)
-        train, kinds, self.number, known = tokens.train[tokens.doc], tokens.keys.reshape(2, -1), [], []
-        for kind in range(2):  # one after the other, which halves the memory for sorting
-            keys, number = np.unique(kinds[kind], return_inverse=True)
-            known.append(told.update(keys, np.bincount(number, train, len(keys)).astype(np.int64))[number])
-            self.number.append(number.astype(np.int32))
-        del tokens.keys, kinds
+    def __init__(self, first: np.ndarray, train: np.ndarray, known: np.ndarray, number: np.ndarray):
+        self.first, self.sizes, self.train, self.number = first, np.diff(np.append(first, known.shape[1])), train, number
         self.single, self.double = known
-        self.before = tokens.previous(self.single, self.single[-1])
+        self.before = self.previous(self.single, known[0, -1])
+
+    def previous(self, values: np.ndarray, at_start: np.generic) -> np.ndarray:
+        """For each token the value of the one before; a text starts where another has ended."""
+        out = np.empty_like(values)
+        out[1:] = values[:-1]
+        out[self.first] = at_start
+        return out
 
     def own(self, kind: int) -> np.ndarray:
         """Counts in the own document: of tokens (0) or pairs (1)."""
-        _, number, counts = np.unique((self.tokens.doc << 32) + self.number[kind], return_inverse=True, return_counts=True)
+        doc = np.repeat(np.arange(len(self.first)), self.sizes)
+        _, number, counts = np.unique((doc << 32) + self.number[kind], return_inverse=True, return_counts=True)
         return counts[number]
 
 
+def counted_tokens(table: pa.Table, told: Told) -> Iterator[Counts]:
+    """The counts of a block's documents, some of them at a time, so that arrays stay small."""
+    tokens = Tokens(table)
+    train, kinds = tokens.train[tokens.doc], tokens.keys.reshape(2, -1)
+    known, number = np.empty(kinds.shape, np.int64), np.empty(kinds.shape, np.int32)
+    for kind in range(2):
+        keys, number[kind] = np.unique(kinds[kind], return_inverse=True)
+        known[kind] = told.update(keys, np.bincount(number[kind], train, len(keys)).astype(np.int64))[number[kind]]
+    first, of_train = tokens.first, tokens.train
+    del tokens, kinds, train
+    low = 0
+    while low < len(first) - 1:
+        high = max(low + 1, int(np.searchsorted(first, first[low] + PART_TOKENS, side="right")) - 1)
+        part = slice(first[low], first[high])
+        yield Counts(first[low:high] - first[low], of_train[low:high], known[:, part], number[:, part])
+        low = high
+
+
 def rate(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.where(whole > 0, part / np.maximum(whole, 1), 0.0)
 
@@ -117,15 +140,15 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     flat = 1 / (known + 1)
 
     def held_out(table: pa.Table, told: Told) -> pa.Table:
-        counts = Counts(table, told)
-        tokens = counts.tokens
-        single = counts.own(0)
-        before = counts.before - tokens.previous(single, 1)
-        follows = rate(counts.double - counts.own(1), before)
-        occurs = rate(counts.single - single, total - np.diff(tokens.first)[tokens.doc])
-        step = lambda p: np.where(p > 0, np.round(STEPS * np.log2(np.maximum(p, 1e-300))), NEVER).astype(np.int64) + SHIFT
-        cells = ((bucket(before) << 32) + (step(follows) << 16) + step(occurs))[tokens.train[tokens.doc]]
-        cells, sizes = np.unique(cells, return_counts=True)
+        parts = [np.zeros(0, np.int64)]
+        for counts in counted_tokens(table, told):
+            single = counts.own(0)
+            before = counts.before - counts.previous(single, 1)
+            follows = rate(counts.double - counts.own(1), before)
+            occurs = rate(counts.single - single, total - np.repeat(counts.sizes, counts.sizes))
+            step = lambda p: np.where(p > 0, np.round(STEPS * np.log2(np.maximum(p, 1e-300))), NEVER).astype(np.int64) + SHIFT
+            parts.append(((bucket(before) << 32) + (step(follows) << 16) + step(occurs))[np.repeat(counts.train, counts.sizes)])
+        cells, sizes = np.unique(np.concatenate(parts), return_counts=True)
         return pa.table({"cell": cells, "n": sizes})
 
     with shuffles_dropped(docs.sparkSession):
@@ -134,17 +157,18 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     weights = learn_weights(cells[0] >> 32, back((cells[0] >> 16) & 0xFFFF), back(cells[0] & 0xFFFF), cells[1], flat)
 
     def score(table: pa.Table, told: Told) -> pa.Table:
-        counts = Counts(table, told)
-        first = counts.tokens.first[:-1]
-        seen = bucket(counts.before)
-        chance = weights[seen, 0] * rate(counts.double, counts.before)
-        chance += weights[seen, 1] * (counts.single / max(total, 1))
-        chance += weights[seen, 2] * flat
-        added = lambda x: pa.array(np.add.reduceat(x, first))
+        columns = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]]
+        for counts in counted_tokens(table, told):
+            seen = bucket(counts.before)
+            chance = weights[seen, 0] * rate(counts.double, counts.before) + weights[seen, 1] * counts.single / max(total, 1) + weights[seen, 2] * flat
+            base = np.log10((counts.single + 1) / (total + known + 1))
+            added = [np.add.reduceat(x, counts.first) for x in ((counts.single > 0).astype(np.int64), base, np.log10(chance))]
+            for column, values in zip(columns, (counts.sizes, *added), strict=True):
+                column.append(values)
+        n_tokens, n_known, base_score, mixed = map(np.concatenate, columns)
         return pa.table({
-            "doc_id": table["doc_id"], "train": table["train"], "n_tokens": pa.array(np.diff(counts.tokens.first)),
-            "n_known": added((counts.single > 0).astype(np.int64)), "train_tokens": pa.array(np.full(len(table), total, np.int64)),
-            "base_score": added(np.log10((counts.single + 1) / (total + known + 1))), "score": added(np.log10(chance))})
+            "doc_id": table["doc_id"], "train": table["train"], "n_tokens": n_tokens, "n_known": n_known,
+            "train_tokens": pa.array(np.full(len(table), total, np.int64)), "base_score": base_score, "score": mixed})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return with_answers(blocks, counted, score, f"doc_id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
