@@ -119,3 +119,32 @@ def test_replacement_takes_the_latest_staged_download(spark):
            for i, f in ((1, at(5)), (2, at(9)), (3, None), (4, at(12)), (5, at(20)))]
     got = replace_symbol_history(*frames(spark, feed, log)).collect()
     assert [(r.date, r.load_id) for r in got] == [(day, 3)]
+
+
+def test_taking_a_run_back(spark, tmp_path):
+    from tickwise.operators.bars import resolve_symbols
+    from tickwise.operators.indicators import price_analytics
+    from tickwise.plans.store import Store
+    from tickwise.plans.undo import latest_run_downloads, undo_downloads
+    from tickwise.schemas import REFRESH_RUNS
+    feed, log = glitchy_feed(6, days=15, downloads=4)
+    for k, r in enumerate(log):
+        r["run_id"] = 1 if r["symbol"] == "CC" else 1 + k % 2
+    at = lambda h: dt.datetime(2025, 2, 1, h, tzinfo=dt.timezone.utc)
+    runs = spark.createDataFrame([(run, at(h), None, False, "completed", "manual") for run, h in ((1, 3), (2, 3), (3, 9))], REFRESH_RUNS)
+    staged, logged = frames(spark, feed, log)
+    faulty = {r["load_id"] for r in log if r["run_id"] == 2}
+    downloads = latest_run_downloads(runs, logged, staged)
+    assert {r.load_id for r in downloads.collect()} == faulty & {r["load_id"] for r in feed}
+    store = Store(spark, str(tmp_path), buckets=4)
+    store.upsert_bars(resolve_symbols(staged, logged))
+    store.rebuild_analytics(price_analytics(store.bars()))
+    before = plain_current(resolved(feed, log))
+    after = plain_current(resolved([r for r in feed if r["load_id"] not in faulty], log))
+    want = [(*key, "removed" if key not in after else "restored" if key in before else "added", *after.get(key, [None] * 8))
+            for key in before.keys() | after.keys() if before.get(key) != after.get(key)]
+    assert {r[2] for r in want} == {"removed", "restored", "added"} and not any(r[0] == "CC" for r in want)
+    assert_same_rows(rows_of_spark(undo_downloads(store, staged, logged, downloads)), want)
+    assert {(r.symbol, r.date): tuple(r[c] for c in PRICE_COLUMNS) for r in store.bars().collect()} == after
+    assert_same_rows(rows_of_spark(store.analytics()), rows_of_spark(price_analytics(store.bars())))
+    assert undo_downloads(store, staged, logged, downloads).count() == 0

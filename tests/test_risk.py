@@ -130,6 +130,28 @@ def test_excess_returns_around_crosses(spark):
     assert_same_rows(rows_of_spark(risk.cross_excess_returns(bars, "QMKT")), want)
 
 
+def test_trend_portfolio(spark):
+    bars = bars_of(spark, PANEL)
+    rows = defaultdict(list)
+    for r in price_analytics(bars.where("adj_close > 0")).select("symbol", "date", "adj_close", "sma_50", "sma_200").collect():
+        rows[r.symbol].append(r)
+    days = defaultdict(list)
+    for own in rows.values():
+        own.sort(key=lambda r: r.date)
+        for a, b in zip(own, own[1:]):
+            if a.sma_50 is not None and a.sma_200 is not None:
+                days[b.date].append((b.adj_close / a.adj_close - 1, a.sma_50 >= a.sma_200))
+    want, values, highs = [], [1.0, 1.0], [1.0, 1.0]
+    for day, found in sorted(days.items()):
+        held = [r for r, kept in found if kept]
+        returns = [statistics.fmean(held) if held else 0.0, statistics.fmean(r for r, _ in found)]
+        values = [v * (1 + r) for v, r in zip(values, returns)]
+        highs = [max(h, v) for h, v in zip(highs, values)]
+        want.append((day, len(found), len(held), *returns, *values, *(v / h - 1 for v, h in zip(values, highs))))
+    assert 0 < sum(r[2] for r in want) < sum(r[1] for r in want)
+    assert_same_rows(rows_of_spark(risk.trend_portfolio(bars)), want)
+
+
 @pytest.mark.parametrize("rows", [0, 1, 5, 40])
 def test_confirmed_crosses(spark, rows):
     analytics = price_analytics(bars_of(spark, PANEL))

@@ -83,3 +83,29 @@ def cross_excess_returns(bars: DataFrame, market: str, rows: int = 20) -> DataFr
     return summed.agg(
         F.count("r").alias("n_events"), F.avg("r").alias("mean_return"), F.count(excess).alias("n_excess"),
         F.avg(excess).alias("mean_excess"), F.stddev_samp(excess).alias("std_excess"))
+
+
+def trend_portfolio(bars: DataFrame) -> DataFrame:
+    """Daily growth and falls of holding every symbol but those in a downtrend, beside holding all of them.
+
+    A symbol counts once its previous bar has both averages, and is held unless
+    its fast average was below the slow one there, so no day's price decides
+    whether that day is held. All counted symbols weigh the same each day. Only
+    one row per trading day is put in a single order.
+    """
+    analytics = price_analytics(bars.where(F.col("adj_close") > 0))
+
+    def before(c: str) -> Column:
+        return F.lag(c).over(series())
+
+    steps = analytics.select("date", (F.col("adj_close") / before("adj_close") - 1).alias("ret"),
+                             (before("sma_50") >= before("sma_200") * (1 - EQUAL_WITHIN)).alias("held"))
+    daily = steps.where(F.col("held").isNotNull()).groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_symbols"), F.count_if("held").alias("n_held"),
+        F.coalesce(F.avg(F.when(F.col("held"), F.col("ret"))), F.lit(0.0)).alias("portfolio_return"),
+        F.avg("ret").alias("market_return"))
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    kinds = ("portfolio", "market")
+    valued = daily.select("*", *[F.product(1 + F.col(f"{k}_return")).over(so_far).alias(f"{k}_value") for k in kinds])
+    return valued.select("*", *[(F.col(f"{k}_value") / F.greatest(F.max(f"{k}_value").over(so_far), F.lit(1.0)) - 1).alias(f"{k}_drawdown")
+                                for k in kinds])

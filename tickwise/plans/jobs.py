@@ -215,6 +215,11 @@ def cross_excess_returns(spark: SparkSession, base_dir: str, market: str = DEFAU
     return risk.cross_excess_returns(repaired_of(Tables(spark, base_dir)), market)
 
 
+def trend_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tickwise.operators import risk
+    return risk.trend_portfolio(repaired_bars(spark, base_dir))
+
+
 def confirmed_crosses(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
     return C.confirmed_crosses(analytics_of(Tables(spark, base_dir)), rows)
 
@@ -411,6 +416,17 @@ def rebuild_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.analytics()
 
 
+def undo_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all bars and their analytics, take the latest run back out, return the bars that changed."""
+    from tickwise.plans.undo import latest_run_downloads, undo_downloads
+    t = Tables(spark, base_dir)
+    store = _fresh_store(spark, "undo")
+    store.upsert_bars(B.resolve_symbols(t.feed_bars, t.load_manifest))
+    store.rebuild_analytics(I.price_analytics(store.bars()))
+    downloads = latest_run_downloads(t.refresh_runs, t.load_manifest, t.feed_bars)
+    return undo_downloads(store, t.feed_bars, t.load_manifest, downloads)
+
+
 def append_new_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append today's crosses whose key is not stored yet; returns the appended rows."""
     t = Tables(spark, base_dir)
