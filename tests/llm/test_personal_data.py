@@ -59,3 +59,9 @@ def test_clean_text_holds_no_personal_data(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, {1: "a"}).limit(0)).count() == 0
+
+
+def test_entities_of_the_same_words_in_another_order_differ():
+    from tickwise.llm.personal_data import hash_of
+    assert hash_of("1.2.3.4") != hash_of("4.3.2.1") and hash_of("a.b@c.de") != hash_of("b.a@de.c")
+    assert hash_of("A.b@c.de") == hash_of("a.B@C.DE") and hash_of("+49 30") == hash_of("+49-30")

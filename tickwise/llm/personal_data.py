@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.store import read_documents, stored
-from tickwise.llm.words import ALPHANUMERIC, Words, pieces
+from tickwise.llm.words import ALPHANUMERIC, Words, pieces, windows
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -69,8 +69,10 @@ def find_base(text: str) -> list[tuple[int, int, int]]:
 
 
 def hash_of(text: str) -> int:
+    """A hash of the words of an entity, in their order."""
     raw = np.frombuffer(text.encode(), np.uint8)
-    return int(Words(raw, np.array([0, len(raw)]), ALPHANUMERIC).hashes.sum(dtype=np.uint64).view(np.int64))
+    hashes = Words(raw, np.array([0, len(raw)]), ALPHANUMERIC).hashes
+    return int(windows(hashes, len(hashes))[0].view(np.int64))
 
 
 def worded(texts: pa.Array) -> pa.Array:
