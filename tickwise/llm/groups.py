@@ -3,12 +3,10 @@
 A bucket holds items that share a signature band, so any two of its items may be
 alike. Comparing all pairs of a large bucket would grow with its square. Items
 are compared with one hub of each bucket first: the item that meets most others
-in all its buckets, which in a family of edited copies is the original. Items
-that this leaves outside their bucket's main group are compared with several
-members of that group and of the rest, new ones in each round, for as long as
-rounds find links among the bucket's items. Buckets of up to ``MORE_HUBS`` items
-are thereby compared in full. Larger buckets that still hold several groups are
-then searched by the rare parts of their items, which finds every alike pair.
+in all its buckets, which in a family of edited copies is the original. Where
+this leaves several groups in a bucket, up to ``FEW`` items on either side are
+compared in full, and the items of larger buckets are searched by their rare
+parts, which finds every alike pair.
 """
 
 from __future__ import annotations
@@ -21,8 +19,8 @@ from pyspark.sql import functions as F
 from tickwise.llm.rare_parts import SLACK
 from tickwise.llm.store import stored
 
-#: Members of a bucket's main group, and of the rest, that the rest is compared with in each round.
-MORE_HUBS = 8
+#: A bucket with up to so many items in the group of its hub, and outside it, is compared in full.
+FEW = 8
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -52,20 +50,36 @@ def bucket_members(members: DataFrame) -> DataFrame:
     return stored(members.join(sizes, "bucket"), "bucket_members")
 
 
-def pairs_with(members: DataFrame, hubs: DataFrame, promising: Callable[[Column, Column], Column]) -> DataFrame:
-    """Different promising pairs of members and hubs of one bucket that lie in different groups."""
-    hubs = hubs.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("node", "root", "sketch")])
-    met = members.join(hubs, "bucket").where((F.col("root") != F.col("hub_root")) & promising(F.col("sketch"), F.col("hub_sketch")))
-    return met.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
+def bucket_hubs(members: DataFrame) -> DataFrame:
+    """The item of each bucket that meets most others in all its buckets."""
+    meets = members.groupBy("node").agg(F.sum("size").alias("meets"))
+    hubs = members.join(meets, "node").groupBy("bucket").agg(F.max(F.struct("meets", "node", "sketch")).alias("hub"))
+    return hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.sketch").alias("hub_sketch"))
+
+
+def ordered_pairs(met: DataFrame, node: str, other: str) -> DataFrame:
+    """Different pairs (a, b) with the lesser node first."""
+    return met.select(F.least(node, other).alias("a"), F.greatest(node, other).alias("b")).distinct()
 
 
-def left_outside(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of buckets that hold several groups, with those outside the group of the bucket's hub marked."""
-    labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    main = labelled.groupBy("bucket").agg(F.max(F.struct("meets", "node", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    labelled = labelled.join(main.where("low != high").select("bucket", "main"), "bucket").withColumn("outside", F.col("root") != F.col("main"))
+def split_buckets(members: DataFrame, hubs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of buckets that hold pairs of different groups without the hub.
+
+    outside marks those that are not in the hub's group, and rest counts them.
+    """
+    labelled = members.where("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = hubs.join(roots.toDF("hub", "main"), "hub", "left").select("bucket", "hub", F.coalesce("main", "hub").alias("main"))
+    labelled = labelled.join(main, "bucket").withColumn("outside", F.col("root") != F.col("main"))
     rest = labelled.where("outside").groupBy("bucket").agg(F.count("*").alias("rest"))
-    return labelled.join(rest, "bucket")
+    return labelled.join(rest, "bucket").drop("main")
+
+
+def pairs_in_full(split: DataFrame, promising: Callable[[Column, Column], Column]) -> DataFrame:
+    """Promising pairs of different groups in one bucket, but for those with its hub."""
+    split = split.where("node != hub").select("bucket", "node", "root", "sketch", "outside")
+    others = split.where("outside").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "sketch")])
+    met = split.join(others, "bucket").where((F.col("root") != F.col("other_root")) & promising(F.col("sketch"), F.col("other_sketch")))
+    return ordered_pairs(met, "node", "other_node")
 
 
 def pairs_by_parts(parts: DataFrame, threshold: float) -> DataFrame:
@@ -80,7 +94,7 @@ def pairs_by_parts(parts: DataFrame, threshold: float) -> DataFrame:
     others = split.where("root != main").select("part", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "weight", "rest")])
     enough = F.least("rest", "other_rest") >= (1 - SLACK) * threshold / (1 + threshold) * (F.col("weight") + F.col("other_weight"))
     met = split.join(others, "part").where((F.col("root") != F.col("other_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("other_node"))) & enough)
-    return met.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+    return ordered_pairs(met, "node", "other_node")
 
 
 def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame], promising: Callable[[Column, Column], Column], rare: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
@@ -95,32 +109,17 @@ def alike_groups(members: DataFrame, alike: Callable[[DataFrame], DataFrame], pr
     Returns node and root for every node with an alike one; root is the least node
     of the group.
     """
-    meets = members.groupBy("node").agg(F.sum("size").alias("meets"))
-    everyone = members = stored(members.join(meets, "node"), "bucket_members")
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("meets", "node", "sketch")).alias("hub")).select("bucket", "hub.node", "hub.sketch")
-    alone = F.col("node").alias("root")
-    links = stored(alike(pairs_with(members.select("*", alone), hubs.select("*", alone), promising)), "links")
-    turn = 0
-    while True:
-        turn += 1
-        roots = components(links)
-        split = stored(left_outside(members, roots), "split_buckets")
-        drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        hubs = split.where(drawn * F.when(F.col("outside"), F.col("rest")).otherwise(F.col("size") - F.col("rest")) < MORE_HUBS)
-        found = stored(alike(pairs_with(split.where("outside"), hubs, promising)), "links")
-        if found.isEmpty():
-            break
-        # Only buckets with newly linked items can still have more to find.
-        linked = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        active = split.join(linked, "node", "left_semi").select("bucket").distinct()
-        members = split.select("bucket", "node", "sketch", "size", "meets").join(active, "bucket", "left_semi")
-        links = roots.toDF("a", "b").union(found)
-    large = left_outside(everyone, roots).where(F.greatest(F.col("rest"), F.col("size") - F.col("rest")) > MORE_HUBS)
-    nodes = stored(large.groupBy("node").agg(F.first("root").alias("root"), F.first("sketch").alias("sketch")), "unsearched")
-    if nodes.isEmpty():
-        return roots
-    pairs = pairs_by_parts(rare(nodes.select("node")).join(nodes.select("node", "root"), "node"), threshold)
-    of_a, of_b = (nodes.select(F.col("node").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
-    pairs = pairs.join(of_a, "a").join(of_b, "b").where(promising(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
+    hubs = stored(bucket_hubs(members), "bucket_hubs")
+    met = members.join(hubs, "bucket").where((F.col("node") != F.col("hub")) & promising(F.col("sketch"), F.col("hub_sketch")))
+    roots = components(stored(alike(ordered_pairs(met, "node", "hub")), "links"))
+    split = stored(split_buckets(members, hubs.select("bucket", "hub"), roots), "split_buckets")
+    large = F.greatest(F.col("rest"), F.col("size") - F.col("rest")) > FEW
+    pairs = pairs_in_full(split.where(~large), promising)
+    nodes = stored(split.where(large).groupBy("node").agg(F.first("root").alias("root"), F.first("sketch").alias("sketch")), "unsearched")
+    if not nodes.isEmpty():
+        by_parts = pairs_by_parts(rare(nodes.select("node")).join(nodes.select("node", "root"), "node"), threshold)
+        of_a, of_b = (nodes.select(F.col("node").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
+        by_parts = by_parts.join(of_a, "a").join(of_b, "b").where(promising(F.col("sketch_a"), F.col("sketch_b")))
+        pairs = pairs.union(by_parts.select("a", "b")).distinct()
     found = stored(alike(pairs), "links")
     return roots if found.isEmpty() else components(roots.toDF("a", "b").union(found))
