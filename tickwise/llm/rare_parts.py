@@ -14,11 +14,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwise.llm.words import mix
 
 #: Holders are counted by so many hash values of parts; an uneven order costs time, not pairs.
 SLOTS = 1 << 20
+#: The order needs no exact counts: a byte for each slot holds their logarithm, 0 for a single holder.
+LEVELS_PER_DOUBLING = 8
 #: Room for rounding, as a share of a set's weight.
 SLACK = 1e-5
 
@@ -42,22 +45,24 @@ def rare_parts(items: DataFrame, cut: Cut, threshold: float) -> DataFrame:
             for _, _, parts, _ in cut(batch):
                 total += np.bincount(slots(parts), minlength=SLOTS)
         some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"slot": some, "holders": total[some]})
+        yield pa.RecordBatch.from_pydict({"slot": some.astype(np.int32), "holders": total[some]})
 
-    counted = items.mapInArrow(count, "slot long, holders long").groupBy("slot").sum("holders").toPandas().to_numpy(np.int64)
-    holders = np.zeros(SLOTS, np.int64)
-    holders[counted[:, 0]] = counted[:, 1]
+    counted = items.mapInArrow(count, "slot int, holders long").groupBy("slot").agg(F.sum("holders").alias("holders"))
+    level = F.least(F.ceil(LEVELS_PER_DOUBLING * F.log2("holders")), F.lit(255)).cast("short")
+    counted = counted.where("holders > 1").select("slot", level.alias("level")).toArrow()
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[counted["slot"].to_numpy()] = counted["level"].to_numpy()
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for nodes, owner, parts, weights in cut(batch):
-                held = holders[slots(parts)]
+                held = levels[slots(parts)]
                 order = np.lexsort((parts, held, owner))
                 owner, parts, weights, held = owner[order], parts[order], weights[order].astype(np.float64), held[order]
                 total = np.bincount(owner, weights, len(nodes))
                 before = np.cumsum(weights) - weights
                 rest = total[owner] - before + (np.cumsum(total) - total)[owner]
-                taken = (rest >= (threshold - SLACK) * total[owner]) & (held > 1)
+                taken = (rest >= (threshold - SLACK) * total[owner]) & (held > 0)
                 yield pa.RecordBatch.from_pydict({"node": nodes[owner[taken]], "part": parts[taken].view(np.int64), "weight": total[owner[taken]], "rest": rest[taken]})
 
     return items.mapInArrow(choose, "node long, part long, weight double, rest double")
