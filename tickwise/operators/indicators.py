@@ -76,22 +76,15 @@ def frame_statistics(price: str = "adj_close", frames=FRAMES) -> dict[str, Colum
     return stats
 
 
-# Exact decimal forms for running sums, wide enough for every row of a series.
-# Means add prices with 14 decimals. Deviations also need squares, so they add
-# prices as 15-decimal shares of a power of ten above the symbol's highest one;
-# equal prices stay equal, and a price keeps 15 digits at any level.
+# Running sums of prices are exact decimals, wide enough for every row of a series.
 PRICE_DECIMAL = T.DecimalType(26, 14)
-SHARE = T.DecimalType(16, 15)
-SHARE_SUM = T.DecimalType(25, 15)
-SQUARE_SUM = T.DecimalType(37, 30)
-FRAME_SUM = T.DecimalType(18, 15)
-FRAME_SQUARES = T.DecimalType(33, 30)
-FRAME_COUNT = T.DecimalType(3, 0)
+#: Frame sums count prices in whole units, this many digits below a power of ten above the symbol's highest one.
+DIGITS = 15
 
 
-def _power_of_ten_above(x: Column) -> Column:
-    """The smallest power of ten above ``x``, at least 10, as a double."""
-    return F.concat(F.lit("1e"), F.length(F.floor(x).cast("string"))).cast("double")
+def _units_per_price(highest: Column) -> Column:
+    """The power of ten that turns a symbol's prices into whole numbers of up to ``DIGITS`` digits."""
+    return F.concat(F.lit("1e"), F.lit(DIGITS) - F.length(F.floor(highest).cast("string"))).cast("double")
 
 
 def _power_of_two_at_most(w: int) -> int:
@@ -118,92 +111,82 @@ def trailing_means(df: DataFrame, lengths, price: str = "adj_close") -> DataFram
     return sums.select(*df.columns, *means)
 
 
+def _parts_of_mean(total: Column, count: Column) -> tuple[Column, Column]:
+    """Whole and broken part of ``total / count``; equal means have equal parts, however many prices they cover."""
+    count = F.greatest(count, F.lit(1))
+    return F.call_function("div", total, count), (total % count) / count
+
+
+def _joined(one: str, other: str) -> dict[str, Column]:
+    """Count, sum and squared deviations of two blocks of rows as one; the second may be missing.
+
+    Every term of the deviations is positive, so none of their digits cancel.
+    """
+    c1, s1, d1 = (F.col(f"{one}_{x}") for x in "csd")
+    c2, s2, d2 = (F.coalesce(F.col(f"{other}_{x}"), F.lit(0)) for x in "csd")
+    (whole1, broken1), (whole2, broken2) = _parts_of_mean(s1, c1), _parts_of_mean(s2, c2)
+    apart = (whole1 - whole2) + (broken1 - broken2)
+    return {"c": c1 + c2, "s": s1 + s2, "d": d1 + d2 + apart * apart * (c1 * c2 / F.greatest(c1 + c2, F.lit(1)))}
+
+
 def running_frame_statistics(df: DataFrame, price: str = "adj_close", frames=FRAMES) -> DataFrame:
-    """Add min, max, mean and sample deviation over trailing and forward frames, in O(1) per row.
-
-    * Means and deviations come from running sums of the price, its square and
-      its count, taken in exact decimal arithmetic on a scale of the symbol's
-      own; a frame's sums are the difference of two running sums, so nothing cancels. Means are divided in
-      decimal too, so frames of equal prices have equal means. The deviation is
-      sqrt((c * sum(p^2) - sum(p)^2) / (c * (c - 1))), evaluated exactly and
-      rounded once to double.
-    * Minima and maxima use doubling blocks: the extreme over 2k rows is the
-      extreme of two k-row blocks, one a lag (or lead) of the other, and a
-      frame of w rows is covered by two overlapping blocks of the largest
-      power of two not above w. ``least`` and ``greatest`` skip nulls, so
-      frames shrink at the series ends exactly like SQL frames.
-
-    All expressions are offsets or running aggregates over the same window
-    order, so the plan keeps a single shuffle and sort.
+    """Add min, max, mean and sample deviation over trailing and forward frames.
+
+    The work per row grows with the logarithm of the frame, by doubling blocks:
+    what holds for 2k rows comes from two blocks of k rows, one a lag of the other.
+
+    * A frame's minimum and maximum come from two overlapping blocks of the
+      largest power of two not above its width. ``least`` and ``greatest`` skip
+      nulls, so frames shrink at the series ends exactly like SQL frames.
+    * Its count, sum and squared deviations come from blocks side by side, one for
+      each binary digit of the width. Sums are whole numbers on a scale of the symbol's
+      own, so frames of equal prices have equal means and a deviation of 0.
+    * A forward frame is the trailing frame of a later row. Rows without a price
+      follow each series for that, and are dropped in the end.
     """
-    p = F.col(price)
+    order = Window.partitionBy("symbol").orderBy("date", "_after")
     whole = series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = series().rowsBetween(Window.unboundedPreceding, 0)
-    scaled = df.withColumn("_unit", _power_of_ten_above(F.max(F.abs(p)).over(whole)))
-    share = (p / F.col("_unit")).cast(SHARE)
-    sums = scaled.select(
-        "*",
-        F.sum(share).over(running).cast(SHARE_SUM).alias("_s1"),
-        F.sum(share * share).over(running).cast(SQUARE_SUM).alias("_s2"),
-        F.count(p).over(running).alias("_c"),
-    )
-    sums = sums.select("*", *[F.last(c).over(whole).alias(f"{c}_all") for c in ("_s1", "_s2", "_c")])
-
-    def frame_sums(n: int, direction: str):
-        names = ("_s1", "_s2", "_c")
-        if direction == "lag":
-            upto = tuple(F.col(c) for c in names)
-            before = tuple(F.lag(c, n + 1).over(series()) for c in names)
-        else:
-            upto = tuple(F.coalesce(F.lead(c, n).over(series()), F.col(f"{c}_all")) for c in names)
-            before = tuple(F.lag(c, 1).over(series()) for c in names)
-        # A missing start is the start of the series, where nothing has been summed yet.
-        s1, s2, c = (F.coalesce(u - b, u) for u, b in zip(upto, before))
-        return s1.cast(FRAME_SUM), s2.cast(FRAME_SQUARES), c
-
-    # Means and deviations first, so only doubles travel through the later window passes.
-    unit = F.col("_unit").cast(T.DecimalType(16, 0))
-    moments = []
-    for direction in ("lag", "lead"):
-        for n in frames:
-            s1, s2, c = frame_sums(n, direction)
-            spread = c.cast(FRAME_COUNT) * s2 - s1 * s1
-            var = F.when(c > 1, spread.cast(T.DoubleType()) / (c * (c - 1)))
-            moments += [F.when(c > 0, (s1 / c.cast(FRAME_COUNT) * unit).cast(T.DoubleType())).alias(f"mean_{direction}_{n}"),
-                        (F.sqrt(F.when(var > 0, var).when(var.isNotNull(), F.lit(0.0))) * F.col("_unit"))
-                        .alias(f"std_{direction}_{n}")]
-    staged = sums.select(*df.columns, *moments)
-
-    widths = sorted({n + 1 for n in frames})
-    top = _power_of_two_at_most(max(widths))
+    ends = df.select("*", F.when(F.lead(F.lit(1)).over(series()).isNull(), max(frames)).otherwise(0).alias("_more"),
+                     _units_per_price(F.max(F.abs(price)).over(whole)).alias("_units"))
+    rows = ends.select(*df.columns, "_units", F.explode(F.sequence(F.lit(0), "_more")).alias("_after"))
+    p = F.when(F.col("_after") == 0, F.col(price))
+    amount = F.coalesce(F.rint(p * F.col("_units")).cast("long"), F.lit(0))
+    kept = [*df.columns, "_units", "_after"]
+    staged = rows.select(*kept, p.alias("_b_lo"), p.alias("_b_hi"), p.isNotNull().cast("int").alias("_b_c"),
+                         amount.alias("_b_s"), F.lit(0.0).alias("_b_d"))
+
+    covered = {n: 0 for n in frames}
+    done: list[str] = []
     k = 1
-    staged = staged.select("*", p.alias("_lo_1"), p.alias("_hi_1"), p.alias("_flo_1"), p.alias("_fhi_1"))
-    while k < top:
-        nxt = 2 * k
-        staged = staged.select(
-            "*",
-            F.least(F.col(f"_lo_{k}"), F.lag(f"_lo_{k}", k).over(series())).alias(f"_lo_{nxt}"),
-            F.greatest(F.col(f"_hi_{k}"), F.lag(f"_hi_{k}", k).over(series())).alias(f"_hi_{nxt}"),
-            F.least(F.col(f"_flo_{k}"), F.lead(f"_flo_{k}", k).over(series())).alias(f"_flo_{nxt}"),
-            F.greatest(F.col(f"_fhi_{k}"), F.lead(f"_fhi_{k}", k).over(series())).alias(f"_fhi_{nxt}"),
-        )
-        k = nxt
-
-    out = []
-    for direction in ("lag", "lead"):
-        for n in frames:
-            w = n + 1
-            kk = _power_of_two_at_most(w)
-            shift = w - kk
-            if direction == "lag":
-                lo = F.least(F.col(f"_lo_{kk}"), F.lag(f"_lo_{kk}", shift).over(series()))
-                hi = F.greatest(F.col(f"_hi_{kk}"), F.lag(f"_hi_{kk}", shift).over(series()))
-            else:
-                lo = F.least(F.col(f"_flo_{kk}"), F.lead(f"_flo_{kk}", shift).over(series()))
-                hi = F.greatest(F.col(f"_fhi_{kk}"), F.lead(f"_fhi_{kk}", shift).over(series()))
-            out += [lo.alias(f"min_{direction}_{n}"), hi.alias(f"max_{direction}_{n}"),
-                    F.col(f"mean_{direction}_{n}"), F.col(f"std_{direction}_{n}")]
-    return staged.select(*df.columns, *out)
+    while k <= max(frames) + 1:
+        joining = [n for n in frames if (n + 1) & k]
+        topped = [n for n in frames if _power_of_two_at_most(n + 1) == k]
+        lags = {f"_next_{x}": (x, k) for x in ("lo", "hi", *"csd")}
+        lags |= {f"_at{n}_{x}": (x, covered[n]) for n in joining if covered[n] for x in "csd"}
+        lags |= {f"_at{n}_{x}": (x, n + 1 - k) for n in topped for x in ("lo", "hi")}
+        staged = staged.select("*", *[F.lag(f"_b_{x}", rows).over(order).alias(name) for name, (x, rows) in lags.items()])
+        new = {}
+        for n in joining:
+            sums = _joined(f"_f{n}", f"_at{n}") if covered[n] else {x: F.col(f"_b_{x}") for x in "csd"}
+            new |= {f"_f{n}_{x}": c for x, c in sums.items()}
+            covered[n] += k
+        for n in topped:
+            new |= {f"min_lag_{n}": F.least("_b_lo", f"_at{n}_lo"), f"max_lag_{n}": F.greatest("_b_hi", f"_at{n}_hi")}
+        doubled = {"lo": F.least("_b_lo", "_next_lo"), "hi": F.greatest("_b_hi", "_next_hi"), **_joined("_b", "_next")}
+        staged = staged.select(*kept, *[c for c in done if c not in new], *[c.alias(name) for name, c in new.items()],
+                               *[c.alias(f"_b_{x}") for x, c in doubled.items()])
+        done = [*dict.fromkeys([*done, *new])]
+        k *= 2
+
+    moments = []
+    for n in frames:
+        count, total, squares = (F.col(f"_f{n}_{x}") for x in "csd")
+        moments += [F.when(count > 0, sum(_parts_of_mean(total, count)) / F.col("_units")).alias(f"mean_lag_{n}"),
+                    F.when(count > 1, F.sqrt(squares / (count - 1)) / F.col("_units")).alias(f"std_lag_{n}")]
+    staged = staged.select(*df.columns, "_after", *[f"{x}_lag_{n}" for n in frames for x in ("min", "max")], *moments)
+    ahead = [F.lead(f"{x}_lag_{n}", n).over(order).alias(f"{x}_lead_{n}") for n in frames for x in ("min", "max", "mean", "std")]
+    names = [f"{x}_{way}_{n}" for way in ("lag", "lead") for n in frames for x in ("min", "max", "mean", "std")]
+    return staged.select("*", *ahead).where("_after = 0").select(*df.columns, *names)
 
 
 def price_analytics(bars: DataFrame, exact_frames: bool = False) -> DataFrame:
@@ -213,7 +196,7 @@ def price_analytics(bars: DataFrame, exact_frames: bool = False) -> DataFrame:
     on a symbol's first n rows. ``bb_perc_20`` is (p - mean_lag_20) / 2 times
     std_lag_20, computed from the unmasked values, so it is non-null from row 2.
 
-    The frame statistics use running sums and doubling blocks
+    The frame statistics use doubling blocks
     (:func:`running_frame_statistics`); ``exact_frames=True`` evaluates them as
     plain sliding windows instead, which is slower but re-aggregates each frame.
     """
