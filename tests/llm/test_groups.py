@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from tickwise.llm.groups import components
+import numpy as np
+
+from tickwise.llm.fuzzy_lines import line_sets
+from tickwise.llm.groups import components, pairs_by_parts
+from tickwise.llm.rare_parts import rare_parts
 
 
 def test_components_of_chains_stars_and_random_links(spark):
@@ -24,3 +28,12 @@ def test_components_of_chains_stars_and_random_links(spark):
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {x: find(x) for x in root if find(x) != x}
     assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_sets_that_share_only_rare_parts_are_no_pairs(spark):
+    letters = np.random.default_rng(1).integers(97, 123, (9, 80)).astype(np.uint8)
+    rare, one, two, *own = (bytes(x).decode() for x in letters)
+    texts = [rare + one, rare + two, rare + one[:-1], *[one + x for x in own], *[two + x for x in own]]
+    lines = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
+    parts = rare_parts(lines, line_sets, 0.8).selectExpr("*", "node AS root")
+    assert [tuple(r) for r in pairs_by_parts(parts, 0.8).where("b < 3").collect()] == [(0, 2)]
