@@ -104,12 +104,18 @@ def stored_bars(bars: DataFrame) -> DataFrame:
 
 
 def restated_bars(feed_bars: DataFrame, load_manifest: DataFrame) -> DataFrame:
-    """Keys whose adjusted close differs between rows: restatements and corrections."""
-    rows = resolve_symbols(feed_bars, load_manifest).where(
-        F.col("symbol").isNotNull() & F.col("date").isNotNull())
+    """Keys whose adjusted close differs between rows: restatements and corrections.
+
+    A key's rows are brought together first. Its different downloads and values, a
+    handful, are then counted as sets, so no task holds those of a whole input file.
+    """
+    rows = (resolve_symbols(feed_bars, load_manifest)
+            .where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
+            .select("symbol", "date", "load_id", "adj_close", "fetched_at").repartition("symbol", "date"))
     per_key = rows.groupBy("symbol", "date").agg(
-        F.count_distinct("load_id").alias("n_downloads"),
-        F.count_distinct("adj_close").alias("n_values"),
+        F.size(F.collect_set("load_id")).cast("long").alias("n_downloads"),
+        # Adding zero makes -0.0 and 0.0 one value.
+        F.size(F.collect_set(F.col("adj_close") + F.lit(0.0))).cast("long").alias("n_values"),
         F.min("adj_close").alias("min_adj_close"),
         F.max("adj_close").alias("max_adj_close"),
         F.min("fetched_at").alias("first_fetched_at"),
