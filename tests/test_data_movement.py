@@ -26,6 +26,19 @@ def no_log(spark):
     return spark.createDataFrame([], "load_id long, symbol string")
 
 
+def test_an_upsert_shuffles_the_bars_once(spark, monkeypatch):
+    plans = []
+    write = VersionedTable.write
+    monkeypatch.setattr(VersionedTable, "write", lambda table, rows, **how: plans.append(plan_text(rows)) or write(table, rows, **how))
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    for load in (1, 2):
+        store.upsert_bars(feed(spark, (load, 0, load * 1.0, "A"), (load, load, 5.0, "B")))
+    assert [p.count("Exchange rangepartitioning") for p in plans] == [1, 1, 1]
+    assert not any("Exchange hashpartitioning" in p for p in plans)
+    assert sorted((r.symbol, r.date, r.close) for r in store.bars().collect()) == [
+        ("A", DAY, 2.0), ("B", DAY + dt.timedelta(1), 5.0), ("B", DAY + dt.timedelta(2), 5.0)]
+
+
 def test_restatements_are_counted_where_a_keys_rows_meet(spark):
     restated = B.restated_bars(feed(spark, (1, 0, 4.0, "A"), (2, 0, 5.0, "A"), (3, 0, 5.0, "A"), (1, 1, 6.0, "A"),
                                    (1, 0, 0.0, "Z"), (2, 0, -0.0, "Z")), no_log(spark))
