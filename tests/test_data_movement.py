@@ -39,9 +39,29 @@ def test_an_upsert_shuffles_the_bars_once(spark, monkeypatch):
         ("A", DAY, 2.0), ("B", DAY + dt.timedelta(1), 5.0), ("B", DAY + dt.timedelta(2), 5.0)]
 
 
+def test_quotes_shuffle_only_the_newest_bars(spark):
+    bars = B.merge_downloads(feed(spark, (1, 0, 4.0, "A"), (1, 1, 5.0, "A"), (1, 2, 6.0, "A"), (1, 0, 3.0, "B")))
+    quotes = A.latest_quotes(bars)
+    assert "WindowGroupLimit" in plan_text(quotes)
+    assert sorted((r.symbol, r.close, r.prev_adj_close) for r in quotes.collect()) == [("A", 6.0, 5.0), ("B", 3.0, None)]
+
+
 def test_restatements_are_counted_where_a_keys_rows_meet(spark):
     restated = B.restated_bars(feed(spark, (1, 0, 4.0, "A"), (2, 0, 5.0, "A"), (3, 0, 5.0, "A"), (1, 1, 6.0, "A"),
                                    (1, 0, 0.0, "Z"), (2, 0, -0.0, "Z")), no_log(spark))
     keyed = [ln for ln in plan_text(restated).splitlines() if "Exchange hashpartitioning(symbol" in ln]
     assert len(keyed) == 1
     assert [(r.n_downloads, r.n_values) for r in restated.collect()] == [(3, 2)]
+
+
+def test_bars_of_some_symbols_are_chosen_where_they_are_read(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    store.upsert_bars(feed(spark, (1, 0, 4.0, "A"), (1, 0, 3.0, "B")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bars = store.bars_of(spark.createDataFrame([("A",), ("A",)], "symbol string"))
+        assert "Exchange hashpartitioning" not in plan_text(bars)
+        assert [(r.symbol, r.close) for r in bars.collect()] == [("A", 4.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -136,21 +136,15 @@ def symbol_coverage(bars: DataFrame, min_rows: int = 201) -> DataFrame:
 def latest_quotes(bars: DataFrame) -> DataFrame:
     """Each symbol's newest bar with the previous adjusted close and the one-row return.
 
-    The previous price is a lag over the symbol's series; the newest row is then
-    picked by a max over (date, values) on the same partitioning, so the job
-    shuffles once.
+    Only each symbol's two newest bars matter, and every task leaves out the others
+    before the shuffle.
     """
     cols = ("close", "adj_close", "volume", "fetched_at")
-    with_prev = bars.select("symbol", "date", *cols,
-                            F.lag("adj_close").over(series()).alias("prev_adj_close"))
-    newest = with_prev.groupBy("symbol").agg(
-        F.max(F.struct("date", *cols, "prev_adj_close")).alias("_n"))
-    return newest.select(
-        "symbol", F.col("_n.date").alias("date"),
-        *[F.col(f"_n.{c}").alias(c) for c in cols],
-        F.col("_n.prev_adj_close").alias("prev_adj_close"),
-        ratio("_n.adj_close", "_n.prev_adj_close").alias("day_return"),
-    )
+    newest_first = Window.partitionBy("symbol").orderBy(*[F.desc(c) for c in ("date", *cols)])
+    two = bars.select("symbol", "date", *cols, F.row_number().over(newest_first).alias("_n")).where("_n <= 2")
+    with_prev = two.withColumn("prev_adj_close", F.lead("adj_close").over(newest_first))
+    return with_prev.where("_n = 1").select(
+        "symbol", "date", *cols, "prev_adj_close", ratio("adj_close", "prev_adj_close").alias("day_return"))
 
 
 def corporate_actions(bars: DataFrame) -> DataFrame:

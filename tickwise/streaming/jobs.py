@@ -70,13 +70,13 @@ def maintain_bars(stream: DataFrame, load_manifest: DataFrame, store: Store, che
 
 def refresh_alerts(store: Store, touched: DataFrame) -> None:
     """Recompute the crosses of the touched symbols and swap their alerts as a whole."""
-    bars = store.bars().join(touched, "symbol", "left_semi")
+    bars = store.bars_of(touched)
     store.replace_symbol_rows("alerts", ALERTS, touched, cross_events(price_analytics(bars)))
 
 
 def refresh_quotes(store: Store, touched: DataFrame) -> None:
     """Recompute the quote of each touched symbol from its current bars."""
-    bars = store.bars().join(touched, "symbol", "left_semi")
+    bars = store.bars_of(touched)
     store.replace_symbol_rows("quotes", QUOTES, touched, latest_quotes(bars))
 
 
