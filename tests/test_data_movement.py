@@ -54,6 +54,31 @@ def test_restatements_are_counted_where_a_keys_rows_meet(spark):
     assert [(r.n_downloads, r.n_values) for r in restated.collect()] == [(3, 2)]
 
 
+def test_appending_writes_new_buckets_once(spark, monkeypatch):
+    written = []
+    write = VersionedTable.write
+    monkeypatch.setattr(VersionedTable, "write", lambda table, rows, **how: written.append(table.root) or write(table, rows, **how))
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    bars = B.merge_downloads(feed(spark, (1, 0, 4.0, "A"), (1, 1, 5.0, "A"), (1, 0, 3.0, "B")))
+    assert {r.symbol: r.rows_loaded for r in store.append_bars(bars).collect()} == {"A": 2, "B": 1}
+    assert len(written) == 1
+    later = B.merge_downloads(feed(spark, (2, 1, 9.0, "A"), (2, 2, 6.0, "A"), (2, 0, 7.0, "C")))
+    assert {r.symbol: r.rows_loaded for r in store.append_bars(later).collect()} == {"A": 1, "C": 1}
+    assert sorted((r.symbol, r.close) for r in store.bars().collect()) == [("A", 4.0), ("A", 5.0), ("A", 6.0), ("B", 3.0), ("C", 7.0)]
+
+
+def test_staged_rows_are_not_shuffled_to_check_their_files(spark):
+    path = tempfile.mkdtemp(prefix="staged-") + "/csv"
+    csv_stage.write_bars_csv(B.merge_downloads(feed(spark, (1, 0, 4.0, "A"), (1, 0, 3.0, "B"))), path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _ = csv_stage.read_staged_files(spark, path)
+        assert "SortMergeJoin" not in plan_text(rows) and rows.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_bars_of_some_symbols_are_chosen_where_they_are_read(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="store-"))
     store.upsert_bars(feed(spark, (1, 0, 4.0, "A"), (1, 0, 3.0, "B")))

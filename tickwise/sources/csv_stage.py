@@ -39,7 +39,9 @@ def read_staged_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
     Every line is read as text fields together with its file name; a file is
     accepted when it holds the expected header line and no further field in it. Values that do not parse
-    become null and are caught by the row checks.
+    become null and are caught by the row checks. The list of accepted files goes to
+    every task: it is no longer than the listing the scan starts from, and the rows
+    then stay where they are read.
     """
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in (*CSV_COLUMNS, "_surplus")])
     raw = (spark.read.schema(text_schema).option("header", False).option("mode", "PERMISSIVE")
@@ -51,7 +53,7 @@ def read_staged_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     files = raw.select("_file", is_header.alias("_h")).groupBy("_file").agg(F.max("_h").alias("_ok"))
     good = files.where(F.col("_ok")).select("_file")
     rejected_files = files.where(~F.col("_ok")).select(F.col("_file").alias("file"))
-    typed = (raw.join(good, "_file", "left_semi").where(~is_header)
+    typed = (raw.join(F.broadcast(good), "_file", "left_semi").where(~is_header)
              .select(F.try_to_date("date", "yyyy-MM-dd").alias("date"),
                      *[F.col(c).try_cast(T.DoubleType()).alias(c) for c in CSV_COLUMNS[1:-1]],
                      F.col("symbol"), "_file"))
