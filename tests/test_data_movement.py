@@ -26,6 +26,10 @@ def no_log(spark):
     return spark.createDataFrame([], "load_id long, symbol string")
 
 
+def test_statistics_work_on_whole_series_at_once(spark):
+    assert "Window" not in plan_text(I.price_analytics(stored_bars(spark)))
+
+
 def test_an_upsert_shuffles_the_bars_once(spark, monkeypatch):
     plans = []
     write = VersionedTable.write
