@@ -33,7 +33,7 @@ def undo_downloads(store: Store, feed_bars: DataFrame, load_manifest: DataFrame,
     others = rows.join(downloads, "load_id", "left_anti").join(symbols, "symbol", "left_semi")
     after = B.merge_downloads(others, keep_conflicts=True)
     values = F.struct(*PRICE_COLUMNS)
-    old = store.bars().join(symbols, "symbol", "left_semi").select("symbol", "date", values.alias("old"))
+    old = store.bars_of(symbols).select("symbol", "date", values.alias("old"))
     new = after.where(~F.col("conflict")).select("symbol", "date", values.alias("new"))
     change = (F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").otherwise("restored"))
     changes = (old.join(new, ["symbol", "date"], "full").where(~F.col("old").eqNullSafe(F.col("new")))
@@ -44,5 +44,5 @@ def undo_downloads(store: Store, feed_bars: DataFrame, load_manifest: DataFrame,
     if not changes.isEmpty():
         store.replace_symbol_rows("bars", BAR_STATE, symbols, after)
         changed = changes.select("symbol").distinct()
-        store.replace_analytics_of(changed, price_analytics(store.bars().join(changed, "symbol", "left_semi")))
+        store.replace_analytics_of(changed, price_analytics(store.bars_of(changed)))
     return changes
