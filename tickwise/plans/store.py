@@ -129,11 +129,11 @@ class Store:
         """The visible bar table: one row per (symbol, date)."""
         return self.bar_state().where(~F.col("conflict")).drop("conflict", BUCKET)
 
-    def upsert_bars(self, rows: DataFrame, changed_symbols: bool = False):
     def bars_of(self, symbols: DataFrame) -> DataFrame:
         """The visible bars of some symbols, chosen where they are read."""
         return self.bars().join(F.broadcast(symbols.select("symbol")), "symbol", "left_semi")
 
+    def upsert_bars(self, rows: DataFrame, changed_symbols: bool = False):
         """Merge staged rows into the bar table, the latest fetch winning per key.
 
         The staged rows are merged among themselves and saved first, so they are
@@ -161,11 +161,6 @@ class Store:
             table.exchange(ids, written)
         return symbols if changed_symbols else len(ids)
 
-    def _checked(self, rows: DataFrame) -> tuple[DataFrame, Parts]:
-        """New bars saved beside the table, so they are read once; null and repeated keys are refused."""
-        table = self.versioned("bars", BAR_STATE)
-        parts = table.write(with_bucket(rows.withColumn("conflict", F.lit(False)), self.buckets))
-        saved = table.read(parts)
     def _write_merged(self, rows: DataFrame) -> Parts:
         """Merge downloads and save the bars beside the table.
 
@@ -176,6 +171,11 @@ class Store:
         merged = B.merge_downloads(rows.repartitionByRange(*keys), keep_conflicts=True, keys=keys)
         return self.versioned("bars", BAR_STATE).write(merged, gathered=True)
 
+    def _checked(self, rows: DataFrame) -> tuple[DataFrame, Parts]:
+        """New bars saved beside the table, so they are read once; null and repeated keys are refused."""
+        table = self.versioned("bars", BAR_STATE)
+        parts = table.write(with_bucket(rows.withColumn("conflict", F.lit(False)), self.buckets))
+        saved = table.read(parts)
         try:
             check_keys(saved)
         except InvalidKeys:
@@ -223,9 +223,10 @@ class Store:
 
     def append_new_analytics(self, live: DataFrame) -> DataFrame:
         """Insert live rows whose (symbol, date) is not stored; stored rows never change."""
-        stored_keys = self.analytics().select("symbol", "date")
-        new = live.join(stored_keys, ["symbol", "date"], "left_anti").select(*ANALYTICS_COLUMNS)
-        return self.versioned("analytics", ANALYTICS).append(with_bucket(new, self.buckets)).drop(BUCKET)
+        table, new = self.versioned("analytics", ANALYTICS), live.select(*ANALYTICS_COLUMNS)
+        if table.parts():
+            new = new.join(self.analytics().select("symbol", "date"), ["symbol", "date"], "left_anti").select(*ANALYTICS_COLUMNS)
+        return table.append(with_bucket(new, self.buckets)).drop(BUCKET)
 
     def rebuild_analytics(self, live: DataFrame) -> None:
         """Empty the stored analytics table and fill it again."""
