@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
+import tempfile
+import uuid
 
 import numpy as np
 
-from tickwise.llm.fuzzy_lines import line_sets
+from tests.llm.rows import documents, prose
+from tickwise.llm import store
+from tickwise.llm.fuzzy_lines import line_classes, line_sets
 from tickwise.llm.groups import components, pairs_by_parts
+from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.rare_parts import rare_parts
 
 
@@ -37,3 +44,15 @@ def test_sets_that_share_only_rare_parts_are_no_pairs(spark):
     lines = spark.createDataFrame(list(enumerate(texts)), "node long, line string")
     parts = rare_parts(lines, line_sets, 0.8).selectExpr("*", "node AS root")
     assert [tuple(r) for r in pairs_by_parts(parts, 0.8).where("b < 3").collect()] == [(0, 2)]
+
+
+def test_only_the_tables_that_the_classes_need_stay(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="classes-")
+    monkeypatch.setattr(store, "work_dir", lambda spark, purpose: f"{root}/{uuid.uuid4().hex}")
+    texts = [f"{prose(k, 12)}\n{prose(k, 12)} again{k}\n{prose(9, 30)} {k}" for k in range(30)]
+    for found, needed in ((line_classes, ["group_edges", "lines"]), (near_duplicates, ["group_edges", "text_nodes"])):
+        before = set(glob.glob(f"{root}/*/*"))
+        result = found(documents(spark, dict(enumerate(texts))))
+        left = sorted(os.path.basename(p) for p in set(glob.glob(f"{root}/*/*")) - before)
+        assert left == needed
+        assert result.count() >= len(texts)

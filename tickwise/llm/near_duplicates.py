@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.groups import alike_groups, bucket_members
 from tickwise.llm.rare_parts import rare_parts
-from tickwise.llm.store import read_documents, stored
+from tickwise.llm.store import discard, read_documents, stored
 from tickwise.llm.words import SPACED_LOWER, Words, lists, mix, pieces, windows
 
 SHINGLE = 5
@@ -170,8 +170,10 @@ def rooted(docs: DataFrame, threshold: float = 0.8, weight: Weight = np.asarray)
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(docs.mapInArrow(sign, f"doc_id {kind}, node long, bands array<long>, sketch array<long>"), "signatures")
     members = bucket_members(signed.dropDuplicates(["node"]).select(F.explode("bands").alias("bucket"), "node", "sketch"))
-    candidates = members.select("node").distinct()
-    texts = docs.select("node", "text").join(stored(candidates, "candidates"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+    own = stored(signed.select("doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node")), "text_nodes")
+    discard(signed)
+    candidates = stored(members.select("node").distinct(), "candidates")
+    texts = docs.select("node", "text").join(candidates, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     sets = stored(texts.mapInArrow(pack_sets, "node long, shingles binary"), "shingle_sets")
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -182,7 +184,8 @@ def rooted(docs: DataFrame, threshold: float = 0.8, weight: Weight = np.asarray)
         return rare_parts(sets.join(nodes, "node", "left_semi"), unpacked, threshold)
 
     roots = alike_groups(members, alike, can_reach(threshold), rare, threshold)
-    return signed.select("doc_id", F.when(F.size("bands") > 0, F.col("node")).alias("node")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    discard(members, candidates, sets)
+    return own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, weight: Weight = np.asarray) -> DataFrame:
