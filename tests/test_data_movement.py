@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.test_properties import plan_text, stored_bars
-from tickwise.operators import audits as A, bars as B, indicators as I
+from tickwise.operators import audits as A, bars as B, indicators as I, models
 from tickwise.plans.store import Store
 from tickwise.plans.versions import VersionedTable
 from tickwise.sources import csv_stage
@@ -94,3 +97,16 @@ def test_bars_of_some_symbols_are_chosen_where_they_are_read(spark):
         assert [(r.symbol, r.close) for r in bars.collect()] == [("A", 4.0)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_forecasts_move_only_days_to_find_what_was_known_before_the_split(spark, monkeypatch):
+    plans, save = [], models._saved
+    monkeypatch.setattr(models, "_saved", lambda df: plans.append(plan_text(df)) or save(df))
+    prices = [(1, k, 9 + math.sin(k * k), s) for s, rows in (("A", 300), ("B", 90), ("C", 15)) for k in range(rows)]
+    analytics = I.price_analytics(feed(spark, *prices).select("symbol", "date", "adj_close"))
+    found = models.volatility_forecast(analytics).withColumn("known", F.lead("date", 20).over(I.series())).collect()
+    assert plans and not any("Window" in p for p in plans)
+    first = min(r.date for r in found if r.split == "forecast")
+    assert {r.split for r in found} == {"train", "held_back", "forecast"}
+    usable = [r for r in found if r.date < first and r.forecast_std_20 is not None]
+    assert usable and all((r.split == "train") == (r.known is not None and r.known < first) for r in usable)

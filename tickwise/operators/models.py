@@ -21,7 +21,7 @@ from tickwise.functions import ratio
 from tickwise.operators.crosses import cross_events
 from tickwise.operators.indicators import series
 from tickwise.schemas import GOLDEN
-from tickwise.session import checkpoint_root
+from tickwise.session import checkpoint_root, work_dir
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -30,10 +30,35 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Write a large model input once, by column, so that every later pass reads only what it needs."""
+    path = work_dir(df.sparkSession, "model-input")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _quantile(df: DataFrame, share: float) -> DataFrame:
+    """One row with the date below which ``share`` of the rows fall."""
+    return df.agg(F.date_from_unix_date(F.percentile_approx(F.unix_date("date"), share, 10000)))
+
+
 def _split_date(df: DataFrame, share: float) -> Column:
     """The date below which ``share`` of the rows fall, as a scalar subquery."""
-    cutoff = df.agg(F.percentile_approx(F.unix_date("date"), share, 10000))
-    return F.date_from_unix_date(cutoff.scalar())
+    return _quantile(df, share).scalar()
+
+
+def _day() -> Column:
+    """The date as a number; a bar without one comes first in its series."""
+    return F.coalesce(F.unix_date("date"), F.lit(-(1 << 31)))
+
+
+def _known_before(bars: DataFrame, cutoff: Column, rows: int) -> DataFrame:
+    """Per symbol (``_of``) the last day whose bar has ``rows`` later ones before ``cutoff`` (``_known_to``).
+
+    Only the days are shuffled to find it, not the bars.
+    """
+    days = bars.where(_day() < F.unix_date(cutoff)).groupBy(F.col("symbol").alias("_of")).agg(F.sort_array(F.collect_list(_day()), asc=False).alias("_days"))
+    return _saved(days.select("_of", F.get("_days", F.lit(rows)).alias("_known_to")))
 
 
 def trailing_features(p: str = "adj_close") -> dict[str, Column]:
@@ -111,13 +136,14 @@ def volatility_forecast(analytics: DataFrame, train_share: float = 0.8) -> DataF
     Columns: symbol, date, split, actual_std_20, forecast_std_20, naive_std_20.
     """
     rows, names = _with_features(analytics)
-    bars = _materialise(rows.select(
+    bars = _saved(rows.select(
         "symbol", "date", "adj_close", "std_lead_20", "std_lag_20", *names,
-        ratio("std_lead_20", "adj_close").alias("_target"), F.lead("date", 20).over(series()).alias("_known"),
+        ratio("std_lead_20", "adj_close").alias("_target"),
         (_complete(names) & F.coalesce(F.col("adj_close") > 0, F.lit(False))).alias("_complete")))
+    cutoff = F.lit(_quantile(bars.where("_complete"), train_share).first()[0]).cast("date")
+    bars = bars.join(_known_before(bars, cutoff, 20), F.col("symbol").eqNullSafe(F.col("_of")), "left").drop("_of")
     usable = bars.where("_complete")
-    cutoff = _split_date(usable, train_share)
-    learned_from = F.col("_complete") & (F.col("_known") < cutoff) & F.col("_target").isNotNull()
+    learned_from = F.col("_complete") & F.coalesce(_day() <= F.col("_known_to"), F.lit(False)) & F.col("_target").isNotNull()
     train = usable.where(learned_from)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="_raw"),
