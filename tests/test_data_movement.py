@@ -163,3 +163,16 @@ def test_taking_a_run_back_merges_its_symbols_once(spark, monkeypatch):
     for table in (store.bars(), store.analytics()):
         assert sorted((r.symbol, r.date.day, r.adj_close) for r in table.collect()) == want
     assert undo_downloads(store, rows, no_log(spark), downloads).count() == 0
+
+
+def test_appended_statistics_are_written_as_they_are_worked_out(spark, monkeypatch):
+    found = written_analytics(monkeypatch)
+    store, plain = (Store(spark, tempfile.mkdtemp(prefix="store-"), buckets=3) for _ in range(2))
+    early = series_bars(spark, {"A": ramp(30), "B": ramp(5)})
+    late = series_bars(spark, {"A": ramp(40), "B": ramp(5), "C": ramp(3)})
+    assert [store.append_analytics_of(b).count() for b in (early, late, late)] == [35, 13, 0]
+    assert_written_as_worked_out(found, 3)
+    for b in (early, late):
+        plain.append_new_analytics(I.price_analytics(b))
+    order = ["symbol", "date"]
+    assert store.analytics().orderBy(*order).collect() == plain.analytics().orderBy(*order).collect()
