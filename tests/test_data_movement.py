@@ -176,3 +176,14 @@ def test_appended_statistics_are_written_as_they_are_worked_out(spark, monkeypat
         plain.append_new_analytics(I.price_analytics(b))
     order = ["symbol", "date"]
     assert store.analytics().orderBy(*order).collect() == plain.analytics().orderBy(*order).collect()
+
+
+def test_a_refresh_writes_statistics_as_they_are_worked_out(spark, monkeypatch):
+    found = written_analytics(monkeypatch)
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"), buckets=3)
+    log = spark.createDataFrame([], LOAD_MANIFEST)
+    refresh(store, 1, feed(spark, (1, 0, 4.0, "A"), (1, 1, 5.0, "A"), (1, 0, 3.0, "B")), log)
+    refresh(store, 2, feed(spark, (2, 1, 6.0, "A"), (2, 2, 7.0, "A")), log)
+    assert_written_as_worked_out(found, 2)
+    assert sorted((r.symbol, r.date.day, r.adj_close) for r in store.analytics().collect()) == [
+        ("A", 2, 4.0), ("A", 3, 5.0), ("A", 4, 7.0), ("B", 2, 3.0)]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from tickwise.operators import bars as B
 from tickwise.operators.crosses import cross_events
-from tickwise.operators.indicators import price_analytics
 from tickwise.plans.store import Store, read_or_empty
 from tickwise.sources import payloads as P
 
@@ -66,11 +65,10 @@ def refresh(store: Store, run_id: int, feed_bars: DataFrame, load_manifest: Data
             bad_rows.write.mode("overwrite").parquet(store.path(f"quarantine/bars/run={run_id}"))
             store.upsert_bars(staged_rows(feed_bars, feed_payloads, load_manifest))
         elif step == "analytics":
-            live = price_analytics(store.bars())
             if full_refresh:
-                store.rebuild_analytics(live)
+                store.rebuild_analytics_of(store.bars())
             else:
-                store.append_new_analytics(live)
+                store.append_analytics_of(store.bars())
         elif step == "events":
             store.append_new_events(cross_events(store.analytics()))
         _record(store, run_id, step)
