@@ -187,3 +187,16 @@ def test_a_refresh_writes_statistics_as_they_are_worked_out(spark, monkeypatch):
     assert_written_as_worked_out(found, 2)
     assert sorted((r.symbol, r.date.day, r.adj_close) for r in store.analytics().collect()) == [
         ("A", 2, 4.0), ("A", 3, 5.0), ("A", 4, 7.0), ("B", 2, 3.0)]
+
+
+def test_alerts_need_only_the_averages_that_cross(spark, monkeypatch):
+    worked_out, statistics = [], frames.trailing_statistics
+    bars = series_bars(spark, {"S": step()})
+    assert "std_lag_200" not in plan_text(I.price_analytics(bars, columns=C.CROSS_COLUMNS))
+    assert C.cross_events(I.price_analytics(bars, columns=C.CROSS_COLUMNS)).collect() == C.cross_events(I.price_analytics(bars)).collect()
+    monkeypatch.setattr(jobs, "cross_events", lambda analytics: worked_out.append(analytics.columns) or C.cross_events(analytics))
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"), buckets=1)
+    store.upsert_bars(feed(spark, (1, 0, 4.0, "A")))
+    jobs.refresh_alerts(store, spark.createDataFrame([("A",)], "symbol string"))
+    assert worked_out == [list(C.CROSS_COLUMNS)]
+    assert list(statistics(np.full(60, 2.0), np.ones(60), 50, ["mean"])) == ["mean"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from tickwise.operators import bars as B
 from tickwise.operators.audits import latest_quotes
-from tickwise.operators.crosses import cross_events
+from tickwise.operators.crosses import CROSS_COLUMNS, cross_events
 from tickwise.operators.indicators import price_analytics
 from tickwise.operators.market import utc_date
 from tickwise.plans.store import Store, read_or_empty
@@ -71,7 +71,7 @@ def maintain_bars(stream: DataFrame, load_manifest: DataFrame, store: Store, che
 def refresh_alerts(store: Store, touched: DataFrame) -> None:
     """Recompute the crosses of the touched symbols and swap their alerts as a whole."""
     bars = store.bars_of(touched)
-    store.replace_symbol_rows("alerts", ALERTS, touched, cross_events(price_analytics(bars)))
+    store.replace_symbol_rows("alerts", ALERTS, touched, cross_events(price_analytics(bars, columns=CROSS_COLUMNS)))
 
 
 def refresh_quotes(store: Store, touched: DataFrame) -> None:
